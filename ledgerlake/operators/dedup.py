@@ -19,7 +19,9 @@ def _tiebreak(df: DataFrame, exclude: Sequence[str]) -> list:
     return [F.asc_nulls_last(c) for c in df.columns if c not in exclude]
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, tiebreak: Sequence[str] | None = None) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: str | Sequence[str], order: str, tiebreak: Sequence[str] | None = None
+) -> DataFrame:
     """Keep the row with the greatest ``order`` per key; a NULL ``order`` ranks above all values.
 
     Rows with a NULL key form one group like any other key; callers drop them

@@ -17,12 +17,15 @@ def problems(checks: Iterable[tuple[Column, str]]) -> Column:
     return F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])
 
 
-def fail_rows(df: DataFrame, bad: Column, message: Column) -> DataFrame:
+def fail_rows(df: DataFrame, bad: Column, message: Column, carrier: str) -> DataFrame:
     """Pass rows through, raising ``message`` at run time on the first row where ``bad`` is true.
 
-    The check is a filter, so column pruning cannot remove it.
+    The check is folded into column ``carrier``, which must be one the result
+    needs (a key), so column pruning cannot remove it.  Unlike a filter it adds
+    no constraint for the optimizer to propagate, which keeps planning fast for
+    wide cleaning projections.
     """
-    return df.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return df.withColumn(carrier, F.when(bad, F.raise_error(message)).otherwise(F.col(carrier)))
 
 
 def parse_failures(pairs: Iterable[tuple[str, str]]) -> list[tuple[Column, str]]:

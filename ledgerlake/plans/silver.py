@@ -41,14 +41,26 @@ def with_audit(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _validated(df: DataFrame, spec: TableSpec, raw_pairs: list[tuple[str, str]], raw_key: str) -> DataFrame:
     """Fail on malformed values and over-long text; drop the raw helper columns."""
     checks = parse_failures(raw_pairs) + length_failures(spec.max_length)
-    issue = problems(checks)
-    message = F.concat(F.lit(f"{spec.name}: row with id '"), F.col(raw_key), F.lit("' fails: "), issue)
-    checked = fail_rows(df, issue != F.lit(""), message)
-    return checked.drop(*{raw for raw, _ in raw_pairs} | {raw_key})
+    issues = df.withColumn("_issue", problems(checks))
+    message = F.concat(F.lit(f"{spec.name}: row with id '"), F.col(raw_key), F.lit("' fails: "), F.col("_issue"))
+    checked = fail_rows(issues, F.col("_issue") != F.lit(""), message, spec.key[0])
+    return checked.drop(*({raw for raw, _ in raw_pairs} | {raw_key, "_issue"}))
 
 
 # ---------------------------------------------------------------- branches
 
+def parse_branches(bronze: DataFrame) -> DataFrame:
+    """Keyed branch rows, every field cleaned, whole-row duplicates collapsed (no checks)."""
+    keyed = bronze.where(F.col("branch_id").isNotNull())
+    return keyed.select(
+        to_int("branch_id").alias("branch_id"),
+        normalize_code("branch_code").alias("branch_code"),
+        title_case(F.trim("branch_name")).alias("branch_name"),
+        title_case(F.trim("city")).alias("city"),
+        title_case(F.trim("province")).alias("province"),
+    ).distinct()
+
+
 def clean_branches(bronze: DataFrame) -> DataFrame:
     """One typed row per integer branch id.
 
@@ -71,7 +83,7 @@ def clean_branches(bronze: DataFrame) -> DataFrame:
     counted = valid.withColumn("_versions", versions)
     message = F.concat(F.lit("dim_branch: branch id "), F.col("branch_id").cast("string"),
                        F.lit(" has conflicting rows"))
-    return fail_rows(counted, F.col("_versions") > 1, message).drop("_versions")
+    return fail_rows(counted, F.col("_versions") > 1, message, "branch_id").drop("_versions")
 
 
 # ---------------------------------------------------------------- customers
@@ -107,15 +119,27 @@ def parse_customers(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Columns that break ties between versions, in schema order.
+CUSTOMER_TIES = ["customer_code", "full_name", "gender", "date_of_birth", "email", "phone_number", "city",
+                 "kyc_status", "customer_created_at", "is_valid_email"]
+
+
 def latest_customer_versions(cleaned: DataFrame) -> DataFrame:
     """Per customer id, the version with the greatest update time (an undated version wins)."""
-    return latest_per_key(cleaned, "customer_id", "customer_updated_at")
+    return latest_per_key(cleaned, "customer_id", "customer_updated_at", CUSTOMER_TIES)
+
 
+def clean_customers(bronze: DataFrame, validate: bool = True) -> DataFrame:
+    """The latest version of every customer, with an email validity flag.
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
-    """The latest version of every customer, with an email validity flag."""
-    parsed = parse_customers(bronze).withColumn("_raw_key", F.col("_raw_customer_id"))
-    valid = _validated(parsed, DIM_CUSTOMER, CUSTOMER_RAW_PAIRS, "_raw_key")
+    With ``validate=False`` nothing is checked and the ``_raw_*`` text is kept,
+    for reports on what a validated build would reject.
+    """
+    parsed = parse_customers(bronze)
+    if not validate:
+        return latest_customer_versions(parsed.where(F.col("customer_id").isNotNull()))
+    valid = _validated(parsed.withColumn("_raw_key", F.col("_raw_customer_id")), DIM_CUSTOMER,
+                       CUSTOMER_RAW_PAIRS, "_raw_key")
     return latest_customer_versions(valid)
 
 
@@ -152,11 +176,21 @@ def parse_accounts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_accounts(bronze: DataFrame) -> DataFrame:
-    """One typed row per integer account id; parents are not checked."""
-    parsed = parse_accounts(bronze).withColumn("_raw_key", F.col("_raw_account_id"))
-    valid = _validated(parsed, DIM_ACCOUNT, ACCOUNT_RAW_PAIRS, "_raw_key")
-    return one_per_key(valid, "account_id")
+ACCOUNT_TIES = ["account_number", "customer_id", "branch_id", "account_type", "account_status", "opened_date",
+                "current_balance", "is_negative_balance"]
+
+
+def clean_accounts(bronze: DataFrame, validate: bool = True) -> DataFrame:
+    """One typed row per integer account id; parents are not checked.
+
+    With ``validate=False`` nothing is checked and the ``_raw_*`` text is kept.
+    """
+    parsed = parse_accounts(bronze)
+    if not validate:
+        return one_per_key(parsed.where(F.col("account_id").isNotNull()), "account_id", ACCOUNT_TIES)
+    valid = _validated(parsed.withColumn("_raw_key", F.col("_raw_account_id")), DIM_ACCOUNT,
+                       ACCOUNT_RAW_PAIRS, "_raw_key")
+    return one_per_key(valid, "account_id", ACCOUNT_TIES)
 
 
 # ---------------------------------------------------------------- transactions
@@ -209,18 +243,27 @@ def validated_transactions(bronze: DataFrame) -> DataFrame:
     return _validated(parsed, FACT_TRANSACTION, TRANSACTION_RAW_PAIRS, "_raw_key")
 
 
+TRANSACTION_TIES = ["transaction_reference", "account_id", "transaction_date", "transaction_type", "amount",
+                    "currency", "channel", "merchant_name"]
+
+
 def latest_transaction_versions(cleaned: DataFrame) -> DataFrame:
     """Per transaction id, the version with the greatest creation time (an undated version wins)."""
-    return latest_per_key(cleaned, "transaction_id", "transaction_created_at")
+    return latest_per_key(cleaned, "transaction_id", "transaction_created_at", TRANSACTION_TIES)
 
 
-def clean_transactions(bronze: DataFrame, account_keys: DataFrame) -> DataFrame:
+def clean_transactions(bronze: DataFrame, account_keys: DataFrame, validate: bool = True) -> DataFrame:
     """The latest version of every transaction, with account, amount and currency flags.
 
     Deduplication runs before the account lookup, so the join sees one row per
     transaction; this is safe because account ids are unique in the dimension.
+    With ``validate=False`` nothing is checked and the ``_raw_*`` text is kept.
     """
-    latest = latest_transaction_versions(validated_transactions(bronze))
+    if validate:
+        latest = latest_transaction_versions(validated_transactions(bronze))
+    else:
+        parsed = parse_transactions(bronze)
+        latest = latest_transaction_versions(parsed.where(F.col("transaction_id").isNotNull()))
     flagged = flag_exists(latest, account_keys.select("account_id"), "account_id", "is_valid_account")
     return add_row_flags(flagged)
 

@@ -59,3 +59,16 @@ def remove(spark: SparkSession, path: str) -> None:
 
 def join(base: str, *names: str) -> str:
     return "/".join([base.rstrip("/")] + [n.strip("/") for n in names])
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a glob pattern, sorted."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in (found or []))
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, p = _fs(spark, src)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not move {src} to {dst}")

@@ -1,0 +1,58 @@
+"""Frequent items in one pass with mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``capacity`` counters (plus a bounded buffer).
+When the counters overflow, the (capacity+1)-th largest count is subtracted
+from all of them and added to the partition's *slack*.  Per partition a kept
+count never exceeds the item's true count, and falls short of it by at most
+the slack.  Summing the partition summaries (a shuffle of at most
+``capacity`` rows per partition) and adding the total slack gives, for every
+listed item, an estimate between its true count and its true count plus
+N / (capacity + 1).  Every item whose count exceeds that bound is listed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, count long, slack long"
+
+
+def _summarize(capacity: int, buffer: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        slack = 0
+        for batch in batches:
+            values = batch.iloc[:, 0].dropna()
+            if values.empty:
+                continue
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity + buffer:
+                cut = int(counts.nlargest(capacity + 1).iloc[-1])
+                counts = counts[counts > cut] - cut
+                slack += cut
+        if len(counts) > capacity:
+            cut = int(counts.nlargest(capacity + 1).iloc[-1])
+            counts = counts[counts > cut] - cut
+            slack += cut
+        out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64"),
+                            "slack": 0})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "slack": [slack]})],
+                        ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int = 1000, buffer: int = 9000) -> DataFrame:
+    """(item, count_estimate) for the items a Misra-Gries summary of ``column`` keeps.
+
+    NULL values are not counted.  ``count_estimate`` is an upper bound no more
+    than N / (capacity + 1) above the true count.
+    """
+    summaries = df.select(F.col(column).cast("string")).mapInPandas(_summarize(capacity, buffer), _SUMMARY_SCHEMA)
+    slack = summaries.where(F.col("item").isNull()).select(F.sum("slack")).scalar()
+    return summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+        (F.sum("count") + F.coalesce(slack, F.lit(0))).alias("count_estimate"))

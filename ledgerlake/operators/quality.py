@@ -36,3 +36,11 @@ def parse_failures(pairs: Iterable[tuple[str, str]]) -> list[tuple[Column, str]]
 def length_failures(limits: dict[str, int]) -> list[tuple[Column, str]]:
     """Checks for text longer than its limit."""
     return [(F.length(F.col(c)) > F.lit(n), f"{c} longer than {n}") for c, n in limits.items()]
+
+
+def fail_if_any(df: DataFrame, bad: Column, message: Column) -> DataFrame:
+    """Like :func:`fail_rows`, but as a filter, so the check survives even when no column is read.
+
+    Used for checks on small tables, where the filter's extra planning work is negligible.
+    """
+    return df.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))

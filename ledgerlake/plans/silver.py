@@ -26,7 +26,7 @@ from ledgerlake.functions.vocab import (
 )
 from ledgerlake.operators.dedup import latest_per_key, one_per_key
 from ledgerlake.operators.lookup import flag_exists
-from ledgerlake.operators.quality import fail_rows, length_failures, parse_failures, problems
+from ledgerlake.operators.quality import fail_if_any, fail_rows, length_failures, parse_failures, problems
 from ledgerlake.schemas import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, TableSpec
 from ledgerlake.sources.tables import read_bronze
 
@@ -83,7 +83,7 @@ def clean_branches(bronze: DataFrame) -> DataFrame:
     counted = valid.withColumn("_versions", versions)
     message = F.concat(F.lit("dim_branch: branch id "), F.col("branch_id").cast("string"),
                        F.lit(" has conflicting rows"))
-    return fail_rows(counted, F.col("_versions") > 1, message, "branch_id").drop("_versions")
+    return fail_if_any(counted, F.col("_versions") > 1, message).drop("_versions")
 
 
 # ---------------------------------------------------------------- customers

@@ -27,5 +27,8 @@ def flag_exists(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFram
     Rows of ``df`` are never dropped or repeated: ``keys`` is reduced to its
     distinct key values before the left join.  A NULL key gives false.
     """
-    marker = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    # No NULL filter here: an equi-join never matches NULL anyway, and leaving the
+    # key set unfiltered keeps its plan identical to other uses of the same
+    # dimension, so Spark can reuse one shuffle for both.
+    marker = keys.select(F.col(key)).distinct().withColumn("_hit", F.lit(True))
     return df.join(marker, on=key, how="left").withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")

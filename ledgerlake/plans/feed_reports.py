@@ -6,17 +6,16 @@ that deduplication discards and the values a validated build would reject.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import money_in_range, to_date, to_int, to_timestamp
 from ledgerlake.plans.silver import (
-    CUSTOMER_TIES,
-    TRANSACTION_TIES,
     add_row_flags,
     clean_accounts,
     clean_customers,
     clean_transactions,
+    latest_transaction_versions,
     parse_branches,
     parse_transactions,
 )
@@ -104,19 +103,24 @@ def version_history(bronze_customers: DataFrame) -> DataFrame:
 def dedup_losers(bronze_transactions: DataFrame) -> DataFrame:
     """Raw transaction versions displaced by deduplication, against the version kept.
 
-    Versions are ranked exactly as the fact build ranks them, so the kept
-    version is the one the fact holds.
+    The kept version is chosen exactly as the fact build chooses it (a top-1
+    per id, limited before the shuffle); losers are the other distinct versions,
+    found by an anti-join, so no id's versions are ever sorted in one task.
     """
     cleaned = add_row_flags(parse_transactions(bronze_transactions, keep_raw=False)
                             .where(F.col("transaction_id").isNotNull())).distinct()
-    order = Window.partitionBy("transaction_id").orderBy(
-        F.desc_nulls_first("transaction_created_at"), *[F.asc_nulls_last(c) for c in TRANSACTION_TIES])
-    ranked = cleaned.withColumn("_rank", F.row_number().over(order))
-    kept = ranked.where(F.col("_rank") == 1).select(
+    winners = latest_transaction_versions(cleaned)
+    version_cols = cleaned.columns
+    same = [cleaned[c].eqNullSafe(winners[c]) for c in version_cols]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    losing = cleaned.join(winners, cond, "left_anti")
+    kept = winners.select(
         "transaction_id", F.col("transaction_created_at").alias("kept_created_at"),
         F.col("amount").alias("kept_amount"),
         (F.col("is_valid_amount") & F.col("is_valid_currency")).alias("_kept_ok"))
-    losers = ranked.where(F.col("_rank") > 1).select(
+    losers = losing.select(
         "transaction_id", F.col("transaction_created_at").alias("loser_created_at"),
         F.col("amount").alias("loser_amount"),
         (F.col("is_valid_amount") & F.col("is_valid_currency")).alias("_loser_ok"))

@@ -6,7 +6,9 @@ written, when a small commit file (``_commits/v00000001.json``) is created;
 readers take the highest committed version.  A failed or interrupted write
 therefore leaves the previous snapshot readable, and a retried write simply
 takes the next number.  The commit file also keeps the table's key high-water
-mark, so generated keys are never reused after deletes.
+mark, so generated keys are never reused after deletes, and the user who
+published the version.  Dropping a table commits a tombstone: readers then see
+no table, and the files stay for the retention policy to remove.
 
 One writer per table at a time is assumed.
 """
@@ -38,7 +40,12 @@ class SnapshotTable:
 
     def current_version(self) -> int | None:
         v = self.versions()
-        return v[-1] if v else None
+        if not v or self._commit(v[-1]).get("dropped"):
+            return None
+        return v[-1]
+
+    def _commit(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, files.join(self._commits, f"v{version:08d}.json")))
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -50,7 +57,7 @@ class SnapshotTable:
         version = self.current_version() if version is None else version
         if version is None:
             return {}
-        return json.loads(files.read_text(self.spark, files.join(self._commits, f"v{version:08d}.json")))
+        return self._commit(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
@@ -60,14 +67,29 @@ class SnapshotTable:
 
     def publish(self, df: DataFrame, metadata: dict | None = None) -> int:
         """Write ``df`` as the next version and commit it; on failure the current version stays."""
-        existing = [int(n[1:]) for n in files.list_names(self.spark, self.root) if re.match(r"^v\d{8}$", n)]
-        version = max(existing + self.versions() + [0]) + 1
+        version = self._next_version()
         path = self._data(version)
         try:
             df.write.mode("errorifexists").parquet(path)
         except Exception:
             files.remove(self.spark, path)
             raise
-        files.write_text(self.spark, files.join(self._commits, f"v{version:08d}.json"),
-                         json.dumps({"version": version, **(metadata or {})}))
+        self._write_commit(version, metadata or {})
         return version
+
+    def _next_version(self) -> int:
+        existing = [int(n[1:]) for n in files.list_names(self.spark, self.root) if re.match(r"^v\d{8}$", n)]
+        return max(existing + self.versions() + [0]) + 1
+
+    def _write_commit(self, version: int, metadata: dict) -> None:
+        record = {"version": version, "published_by": self.spark.sparkContext.sparkUser(), **metadata}
+        files.write_text(self.spark, files.join(self._commits, f"v{version:08d}.json"), json.dumps(record))
+
+    def truncate(self, schema) -> int:
+        """Publish an empty version with ``schema``: the table stays, without rows."""
+        return self.publish(self.spark.createDataFrame([], schema))
+
+    def drop(self) -> None:
+        """Commit a tombstone: the table no longer exists for readers."""
+        if self.exists():
+            self._write_commit(self._next_version(), {"dropped": True})

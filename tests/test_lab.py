@@ -117,3 +117,15 @@ def test_snapshot_versions(spark):
 ], ids=["employee_update_where", "order_status_update", "order_delete_where", "salary_raise"])
 def test_edit_jobs_match_reference_sql(spark, medium_dir, job, sql):
     assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
+
+
+def test_truncate_and_drop(spark):
+    t = SnapshotTable(spark, new_run_dir(spark, "snap"))
+    t.publish(spark.range(3))
+    t.truncate(spark.range(1).schema)
+    assert t.read().count() == 0 and t.read().columns == ["id"]
+    assert t.metadata()["published_by"]
+    t.drop()
+    assert not t.exists()
+    t.publish(spark.range(2))
+    assert t.read().count() == 2

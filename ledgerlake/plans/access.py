@@ -194,9 +194,7 @@ def review_requests(requests: DataFrame, rights: DataFrame, roles: DataFrame, ob
 
     held = rights.where(F.col("object_id").isNotNull()).select("role_id", "object_id", "column_name",
                                                                "privilege_type").distinct()
-    whole = held.where(F.col("column_name").isNull()).select(
-        "role_id", "object_id", "privilege_type", F.lit(True).alias("_held"))
-
+    whole = held.where(F.col("column_name").isNull()).select("role_id", "object_id", "privilege_type")
     connect = whole.where(F.col("privilege_type") == F.lit("CONNECT")).select(
         "role_id", F.col("object_id").alias("_database"), F.lit(True).alias("_has_connect"))
     usage = whole.where(F.col("privilege_type") == F.lit("USAGE")).select(

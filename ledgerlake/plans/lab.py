@@ -34,14 +34,14 @@ class LabStore:
     def high_water(self, name: str) -> int:
         return int(self.table(name).metadata().get("high_water", 0))
 
-    def _max_key(self, df: DataFrame, key: str) -> int:
+    def max_key(self, df: DataFrame, key: str) -> int:
         value = df.agg(F.max(key)).first()[0]
         return int(value) if value is not None else 0
 
     def load(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the first snapshot of ``name``."""
         key = KEYS[name]
-        self.table(name).publish(df, {"high_water": self._max_key(df, key)})
+        self.table(name).publish(df, {"high_water": self.max_key(df, key)})
         return self.table(name).read()
 
     def edit(self, name: str, change: Callable[[DataFrame, int], DataFrame], high_water: int | None = None
@@ -76,7 +76,7 @@ def insert_batch(store: LabStore, name: str, batch: DataFrame, required: tuple[s
     """
     key = KEYS[name]
     current = store.table(name).read()
-    start = max(store.high_water(name), store._max_key(current, key))
+    start = max(store.high_water(name), store.max_key(current, key))
     added = batch.count()
     return store.edit(name, lambda rows, _: insert_rows(rows, batch, key, start, required), start + added)
 

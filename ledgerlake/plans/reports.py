@@ -168,6 +168,38 @@ def inactive_accounts(accounts: DataFrame, fact: DataFrame, days: int = 90) -> D
              F.coalesce(F.col("valid_transactions"), F.lit(0)).cast("bigint").alias("valid_transactions"))
 
 
+# Upper bounds (inclusive, in days) of the KYC backlog age bands; older cases fall in the last band.
+KYC_AGE_BANDS = (30, 90)
+
+
+def kyc_backlog(customers: DataFrame, as_of=None) -> DataFrame:
+    """Customers whose latest version is KYC-Pending, aged and counted per city.
+
+    A case's age is the number of days from its latest version's update time
+    to ``as_of`` (by default the latest update time of any customer, so the
+    report is repeatable on a given delivery).  Undated versions are counted
+    separately and never aged.  The grouping is per city, so a partial
+    aggregate runs before the shuffle.
+    """
+    if as_of is None:
+        as_of = customers.select(F.max("customer_updated_at")).scalar()
+    pending = customers.where(F.col("kyc_status") == F.lit("Pending")).select(
+        "city", F.datediff(F.to_date(F.lit(as_of)), F.to_date("customer_updated_at")).alias("age"))
+    low = 0
+    bands = []
+    for high in KYC_AGE_BANDS:
+        bands.append(F.count_if(F.col("age").between(low, high)).alias(f"days_{low}_{high}"))
+        low = high + 1
+    bands.append(F.count_if(F.col("age") >= low).alias(f"days_over_{low - 1}"))
+    return pending.groupBy("city").agg(
+        F.count(F.lit(1)).alias("pending_customers"),
+        *bands,
+        F.count_if(F.col("age").isNull()).alias("undated_customers"),
+        F.max("age").alias("oldest_days"),
+        F.avg("age").alias("average_days"),
+    ).withColumn("as_of_date", F.to_date(F.lit(as_of)))
+
+
 def reconcile_marts(branches: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """Per branch: branch-mart totals against daily-mart totals plus valid Unknown-type transactions."""
     branch_mart = branch_performance_summary(branches, accounts, fact)
@@ -256,3 +288,7 @@ def account_inactivity(spark: SparkSession, tables_dir: str, days: int = 90) ->
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = silver_tables(spark, tables_dir)
     return reconcile_marts(s["dim_branch"], s["dim_account"], s["fact_transaction"])
+
+
+def kyc_backlog_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kyc_backlog(silver_tables(spark, tables_dir)["dim_customer"])

@@ -110,3 +110,17 @@ SELECT bm.branch_id, bm.branch_name, bm.total_transactions::BIGINT AS branch_cou
        (bm.total_transaction_amount = coalesce(d.amt, 0) + coalesce(u.amt, 0)
         AND bm.total_transactions = coalesce(d.n, 0) + coalesce(u.n, 0)) AS balanced
 FROM bm LEFT JOIN d ON bm.branch_name = d.branch_name LEFT JOIN u ON bm.branch_id = u.branch_id""")
+
+KYC_BACKLOG_AGING_SQL = SILVER_CTES + """
+, as_of AS (SELECT max(customer_updated_at)::DATE AS d FROM c_clean),
+  pending AS (
+  SELECT city, (SELECT d FROM as_of) - customer_updated_at::DATE AS age
+  FROM c_clean WHERE kyc_status = 'Pending'
+)
+SELECT city, count(*) AS pending_customers,
+       count(*) FILTER (WHERE age BETWEEN 0 AND 30) AS days_0_30,
+       count(*) FILTER (WHERE age BETWEEN 31 AND 90) AS days_31_90,
+       count(*) FILTER (WHERE age > 90) AS days_over_90,
+       count(*) FILTER (WHERE age IS NULL) AS undated_customers,
+       max(age) AS oldest_days, avg(age) AS average_days, (SELECT d FROM as_of) AS as_of_date
+FROM pending GROUP BY city"""

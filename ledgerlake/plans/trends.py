@@ -1,9 +1,9 @@
-"""Trend reports over the valid transactions: moving sums and period-over-period changes.
+"""Trend reports over the valid transactions: moving sums, period-over-period changes and mixes.
 
-Both aggregate to a small series first (per province and day, per customer
-and month) and only then apply window functions, so a window partition holds
-one row per day or month, never the raw transactions of a busy province or
-customer.
+Each aggregates to a small series first (per province and day, per customer
+and month, per branch, month and channel) and only then applies window
+functions, so a window partition holds one row per day, month or channel,
+never the raw transactions of a busy province, customer or branch.
 """
 
 from __future__ import annotations
@@ -60,6 +60,30 @@ def customer_volume_drops(fact: DataFrame, accounts: DataFrame, share: float = D
         (F.col("total_amount").cast("double") / F.col("previous_amount").cast("double")).alias("ratio"))
 
 
+def channel_mix(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Valid volume per branch, month and channel, with each channel's share of the branch month.
+
+    Transactions reach their branch through their account (inner match; an
+    account without a branch forms the NULL branch).  Counts and amounts are
+    first summed per account, month and channel, so the join to the accounts
+    and the final grouping see one row per such triple, however busy the
+    account.  Shares are of the branch month's count and amount; a month whose
+    amounts sum to zero has a NULL amount share.
+    """
+    per_account = (valid_transactions(fact).where(F.col("transaction_date").isNotNull())
+                   .groupBy("account_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"), "channel")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    mix = (per_account.join(accounts.select("account_id", "branch_id"), "account_id")
+           .groupBy("branch_id", "month", "channel")
+           .agg(F.sum("n").alias("transactions"), F.sum("amount").cast(MONEY).alias("total_amount")))
+    branch_month = Window.partitionBy("branch_id", "month")
+    month_amount = F.sum("total_amount").over(branch_month).cast("double")
+    return mix.select(
+        "branch_id", "month", "channel", "transactions", "total_amount",
+        (F.col("transactions") / F.sum("transactions").over(branch_month)).alias("share_of_transactions"),
+        F.when(month_amount != 0, F.col("total_amount").cast("double") / month_amount).alias("share_of_amount"))
+
+
 def province_daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily valid volume per province with a 7-day moving sum."""
     s = silver_tables(spark, tables_dir)
@@ -70,3 +94,9 @@ def customer_volume_drop_report(spark: SparkSession, tables_dir: str) -> DataFra
     """Customer months whose valid volume fell below half of the previous active month."""
     s = silver_tables(spark, tables_dir)
     return customer_volume_drops(s["fact_transaction"], s["dim_account"])
+
+
+def branch_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of valid volume per branch and channel in each month."""
+    s = silver_tables(spark, tables_dir)
+    return channel_mix(s["fact_transaction"], s["dim_account"])

@@ -20,6 +20,7 @@ CASES = [
     (R.merchant_spend_summary, S.MERCHANT_SPEND_SUMMARY_SQL),
     (R.account_inactivity, S.ACCOUNT_INACTIVITY_SQL),
     (R.mart_reconciliation, S.MART_RECONCILIATION_SQL),
+    (R.kyc_backlog_aging, S.KYC_BACKLOG_AGING_SQL),
 ]
 
 

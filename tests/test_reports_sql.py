@@ -27,3 +27,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
+
+
+def test_kyc_backlog_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(R.kyc_backlog_aging(spark, odd_dir), S.KYC_BACKLOG_AGING_SQL, odd_dir)

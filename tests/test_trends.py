@@ -14,3 +14,11 @@ from tests.compare import assert_matches_sql
 ], ids=["province_daily_volume_trend", "customer_volume_drop_report", "branch_channel_mix"])
 def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (trends.customer_volume_drop_report, S.CUSTOMER_VOLUME_DROP_REPORT_SQL),
+    (trends.branch_channel_mix, S.BRANCH_CHANNEL_MIX_SQL),
+], ids=["customer_volume_drop_report", "branch_channel_mix"])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import io
 import struct
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -101,7 +103,10 @@ class TokenFileReader:
 
 
 def _id_bytes(encoding) -> bytes:
-    return np.array(getattr(encoding, "ids", encoding), "<u4").tobytes()
+    ids = array("I", getattr(encoding, "ids", encoding))
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 def _write_part(folder: str, definition: str | bytes, end_id: int, key_type: pa.DataType) -> Callable:
@@ -162,7 +167,8 @@ def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_summary(files: DataFrame, key: str = "doc_id", key_type: str = "long") -> DataFrame:
     """Read all files back: per document its key, start, n_tokens and the crc32 of its ids."""
-    parts = files.select("path", "start").repartition(F.col("path"))
+    # A number of partitions that is asked for stays, however small the table of files is.
+    parts = files.select("path", "start").repartition(max(1, files.count()))
     return parts.mapInArrow(_read_parts, "key " + key_type + ", start long, n_tokens long, ids_crc32 long"
                             ).withColumnRenamed("key", key)
 

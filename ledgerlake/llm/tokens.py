@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 
 BATCH_BYTES = 1 << 20
 #: Distinct pieces that a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 def load_definition(path: str) -> str | bytes:
@@ -37,8 +37,18 @@ def _splits_at_space(definition: str) -> bool:
     return first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") is True
 
 
+def _leaves_plain_text(definition: str) -> bool:
+    """Whether normalising changes nothing in lower-case ASCII words, and case makes no difference otherwise."""
+    parsed = json.loads(definition)
+    normalizer = parsed.get("normalizer") or {}
+    steps = [(s["type"], s.get("pattern")) for s in normalizer.get("normalizers", [normalizer]) if s]
+    return ("Lowercase", None) in steps and all(
+        kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase") or (kind, pattern) == ("Replace", {"Regex": r"\s+"})
+        for kind, pattern in steps) and all("<" in t["content"] for t in parsed.get("added_tokens", []))
+
+
 @functools.cache
-def encoder(definition: str | bytes) -> Callable[[list[str]], Iterable]:
+def encoder(definition: str | bytes, normalize: bool = True) -> Callable[[list[str]], Iterable]:
     """A function from texts to their encodings (of which ``len`` is the number of tokens)."""
     if isinstance(definition, bytes):
         import sentencepiece
@@ -47,11 +57,13 @@ def encoder(definition: str | bytes) -> Callable[[list[str]], Iterable]:
         return lambda texts: model.encode(texts, num_threads=1)
     # Spark already runs one task for each core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if not normalize:
+        tokenizer.normalizer = normalizers.Sequence([])
     return lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
@@ -76,14 +88,28 @@ def _known(definition: str | bytes, keep: Callable) -> dict[bytes, object]:
 
 def encode_texts(definition: str | bytes, keep: Callable, texts: Iterable[str | None]) -> Iterator[list]:
     """For each text, ``keep(encoding)`` of its pieces in order; a NULL text has none."""
-    encode = encoder(definition)
     split = isinstance(definition, str) and _splits_at_space(definition)
+    quick = split and _leaves_plain_text(definition)
     known = _known(definition, keep)
-    for contents in by_bytes((text or "").encode() for text in texts):
-        # bytes.split() knows ASCII white space only, which every such tokenizer drops.
-        pieces = [c.split() if split else [c] if c else [] for c in contents]
-        for batch in by_bytes([p for p in set().union(*pieces) if p not in known]):
+
+    def pieces_of(content: bytes) -> list[bytes]:
+        if not split:
+            return [content] if content else []
+        # bytes.split() knows ASCII white space only, which every such tokenizer drops.  Texts that may
+        # hold special tokens keep their case.
+        return (content.lower() if quick and b"<" not in content else content).split()
+
+    def learn(pieces: list[bytes], normalize: bool) -> None:
+        encode = encoder(definition, normalize)
+        for batch in by_bytes(pieces):
             known.update(zip(batch, map(keep, encode([p.decode() for p in batch]))))
+
+    for contents in by_bytes((text or "").encode() for text in texts):
+        pieces = [pieces_of(c) for c in contents]
+        new = [p for p in set().union(*pieces) if p not in known]
+        plain = {p for p in new if quick and p.isascii() and b"<" not in p and p == p.lower()}
+        learn(list(plain), False)
+        learn([p for p in new if p not in plain], True)
         for own in pieces:
             yield [known[p] for p in own]
         if len(known) > REMEMBERED or not split:

@@ -68,7 +68,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     wanted = sizes.join(w, F.col("source").eqNullSafe(F.col("_source")))
     total, all_weights = wanted.agg(F.sum("size"), F.sum("weight")).first()
     scale = growth * (total or 0) / (all_weights or 1)
-    rates = wanted.select("_source", poisson_steps(scale * F.col("weight") / F.col("size")).alias("steps"))
+    # One row for each source.  Spark knows the size of a written table when it plans the join, so it sends
+    # a small one to all tasks and doesn't shuffle the documents by source.
+    rates = stage(wanted.select("_source", poisson_steps(scale * F.col("weight") / F.col("size")).alias("steps")),
+                  "source-rates")
     # The documents' own columns travel in one struct, so that none can clash with those added here.
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("of"),
                        F.xxhash64(F.lit(seed), doc_id, text).alias("hash"))

@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Documents whose language is recognised; texts without letters go."""
     name = free_name(docs, "found")
     found = docs.withColumn(name, language.predicted(F.col("text"), queries.language_model(docs)))
-    return found.where((F.col(f"{name}.lang_pred") != language.UNKNOWN) & (F.col(f"{name}.score") > 0)).drop(name)
+    return found.where(F.col(f"{name}.lang_pred") != language.UNKNOWN).drop(name)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

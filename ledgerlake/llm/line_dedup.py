@@ -18,27 +18,28 @@ from pyspark.sql.functions import arrow_udf
 
 from ledgerlake.llm.staging import free_name, stage
 
-#: Lines that a rolling hash covers, and one cut for so many lines on average.
-ROLL, LINES_PER_CHUNK = 2, 3
+#: Lines that a rolling hash covers.
+ROLL = 2
 #: A line of so many words is a passage of its own: a cut comes before and after it.
 LONG_LINE = 50
 CHUNKS = "array<struct<first: int, last: int, key: binary, body: string>>"
 
 
 def cut_lines(lines: list[str]) -> Iterator[tuple[int, int]]:
-    """The first and the last line of each chunk."""
-    start, rolled = 0, []
-    for i, line in enumerate(lines):
-        alone = len(line.split()) >= LONG_LINE
-        if alone and i > start:
-            yield start, i - 1
-            start = i
-        rolled = [*rolled[1 - ROLL:], xxhash.xxh64_digest(line)]
-        if alone or xxhash.xxh64_intdigest(b"".join(rolled)) % LINES_PER_CHUNK == 0:
+    """The first and the last line of each chunk.
+
+    A cut follows a line whose rolling hash is smaller than those of its neighbours, so chunks have two
+    lines or more, three on average, except beside long lines.
+    """
+    hashes = [xxhash.xxh64_digest(line) for line in lines]
+    rolled = [xxhash.xxh64_intdigest(b"".join(hashes[max(0, i + 1 - ROLL):i + 1])) for i in range(len(lines))]
+    alone = [len(line.split()) >= LONG_LINE for line in lines]
+    start = 0
+    for i in range(len(lines)):
+        end = i + 1 == len(lines)
+        if end or alone[i] or alone[i + 1] or i > start and rolled[i - 1] > rolled[i] < rolled[i + 1]:
             yield start, i
             start = i + 1
-    if start < len(lines):
-        yield start, len(lines) - 1
 
 
 def passages(text: str | None, min_words: int) -> list[dict]:
@@ -84,7 +85,7 @@ def _without(text: Column, chunks: Column) -> Column:
     return run(text, chunks)
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text`` lacking passages that an earlier document has, and removed_lines (their lines).
 
     The document with the smallest id keeps every copy of its own.  A text may become empty.  Rows with a

@@ -10,30 +10,30 @@ below and above one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.staging import stage
 
 
-def poisson_steps(rate: Column) -> Column:
-    """The cumulative Poisson distribution as an array of (count, probability of that count or fewer).
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """(source, steps) for rows of source and rate: the source's cumulative Poisson distribution.
 
-    It covers twelve standard deviations around the mean.  Probabilities are built up as logarithms
-    relative to the first count and scaled to sum 1, so no rate under- or overflows.
+    ``steps`` is an array of (count, probability of that count or fewer) over twelve standard deviations
+    around the mean.  Probabilities are built up as logarithms relative to the first count and scaled to
+    sum 1, so no rate under- or overflows.
     """
-    spread = F.sqrt(rate) * 12
-    low = F.greatest(F.lit(0), F.floor(rate - spread)).cast("long")
-    high = F.ceil(rate + spread + 20).cast("long")
-    logs = F.aggregate(
-        F.sequence(low + 1, high), F.array(F.lit(0.0)),
-        lambda done, k: F.concat(done, F.array(F.element_at(done, -1) + F.log(rate / k))))
-    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    sums = F.aggregate(weights, F.array(F.lit(0.0)),
-                       lambda done, w: F.concat(done, F.array(F.element_at(done, -1) + w)))
-    total = F.element_at(sums, -1)
-    return F.transform(F.slice(sums, 2, F.size(weights)), lambda s, i: F.struct(
-        (low + i).alias("count"), (s / total).alias("upto")))
+    spread = F.sqrt("rate") * 12
+    low = F.greatest(F.lit(0), F.floor(F.col("rate") - spread)).cast("long")
+    counts = rates.withColumn("low", low).withColumn(
+        "count", F.explode(F.sequence("low", F.ceil(F.col("rate") + spread + 20).cast("long"))))
+    own = Window.partitionBy("source")
+    upto = own.orderBy("count").rowsBetween(Window.unboundedPreceding, 0)
+    step = F.when(F.col("count") > F.col("low"), F.log(F.col("rate") / F.col("count"))).otherwise(0.0)
+    logs = counts.withColumn("log", F.sum(step).over(upto))
+    weights = logs.withColumn("weight", F.exp(F.col("log") - F.max("log").over(own)))
+    shares = weights.select("source", "count", (F.sum("weight").over(upto) / F.sum("weight").over(own)).alias("upto"))
+    return shares.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("count", "upto"))).alias("steps"))
 
 
 def copies(steps: Column, uniform: Column) -> Column:
@@ -65,18 +65,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     sizes = stage(source_sizes(docs, source, text).where("size > 0"), "source-sizes")
     weights = tempered_weights(sizes, exponent) if weights is None else weights
     w = weights.where("weight > 0").select(F.col("source").alias("_source"), F.col("weight").cast("double"))
-    wanted = sizes.join(w, F.col("source").eqNullSafe(F.col("_source")))
+    wanted = sizes.join(w, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     total, all_weights = wanted.agg(F.sum("size"), F.sum("weight")).first()
     scale = growth * (total or 0) / (all_weights or 1)
     # One row for each source.  Spark knows the size of a written table when it plans the join, so it sends
     # a small one to all tasks and doesn't shuffle the documents by source.
-    rates = stage(wanted.select("_source", poisson_steps(scale * F.col("weight") / F.col("size")).alias("steps")),
-                  "source-rates")
+    rates = wanted.select("source", (scale * F.col("weight") / F.col("size")).alias("rate"))
+    steps = stage(poisson_steps(rates).withColumnRenamed("source", "_source"), "source-rates")
     # The documents' own columns travel in one struct, so that none can clash with those added here.
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("of"),
                        F.xxhash64(F.lit(seed), doc_id, text).alias("hash"))
     uniform = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
-    counted = rows.join(rates, F.col("of").eqNullSafe(F.col("_source"))).select(
+    counted = rows.join(steps, F.col("of").eqNullSafe(F.col("_source"))).select(
         "row", "hash", copies(F.col("steps"), uniform).alias("n")).where("n > 0")
     copied = counted.select("row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"), "hash")
     place = copied.select("row", F.xxhash64(F.lit(seed), "hash", "copy").alias("place"))

@@ -12,25 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field values that the CSV reader of the original loader turns into NULL
-# (the default missing-value markers of pandas), besides the empty field.
+# Field values that load as NULL, besides the empty field: the default
+# missing-value markers of pandas.
 NA_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Date, optional time (T or space separated, optional seconds and fraction),
 # optional zone offset.  The offset is ignored, as a zone-less timestamp does.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?"
-    r"(?:[+-][0-9]{2}(?::?[0-9]{2})?|Z)?$"
+    r"(?:[+-][0-9]{2}(?::?[0-9]{2})?|Z)?\z"
 )
 
 MONEY_TYPE = "decimal(18,2)"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from ledgerlake.operators.quality import fail_rows
+from ledgerlake.session import shared_dir
 
 
 class EditError(ValueError):
@@ -49,10 +50,12 @@ def assign_keys(batch: DataFrame, key: str, high_water: int) -> DataFrame:
 
     Rows are numbered inside their partition; each partition's offset is the
     running total of the row counts of the partitions before it (one small row
-    per partition).
+    per partition).  The batch is checkpointed first, so that counts and numbers
+    come from the same rows in the same partitions.
     """
+    shared_dir(batch.sparkSession)
     tagged = batch.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)).checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")

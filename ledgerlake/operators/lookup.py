@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are returned
-    unchanged and joined by shuffle (adaptive execution may still broadcast
-    them when their measured size is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def flag_exists(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key]`` is a key of ``keys``.
 

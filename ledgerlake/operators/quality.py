@@ -20,10 +20,9 @@ def problems(checks: Iterable[tuple[Column, str]]) -> Column:
 def fail_rows(df: DataFrame, bad: Column, message: Column, carrier: str) -> DataFrame:
     """Pass rows through, raising ``message`` at run time on the first row where ``bad`` is true.
 
-    The check is folded into column ``carrier``, which must be one the result
-    needs (a key), so column pruning cannot remove it.  Unlike a filter it adds
-    no constraint for the optimizer to propagate, which keeps planning fast for
-    wide cleaning projections.
+    The check is folded into column ``carrier``, which must be one that later steps need, so column
+    pruning cannot remove it, but no key: filters on keys move to the scan, and with them the check.
+    Unlike a filter it adds no constraint for the optimizer to propagate.
     """
     return df.withColumn(carrier, F.when(bad, F.raise_error(message)).otherwise(F.col(carrier)))
 

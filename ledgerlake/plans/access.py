@@ -28,7 +28,6 @@ from ledgerlake.functions.privileges import (
     schema_wide_kinds,
 )
 from ledgerlake.operators.closure import transitive_closure
-from ledgerlake.operators.lookup import broadcast_if_small
 from ledgerlake.sources.tables import read_table
 
 PUBLIC = "PUBLIC"
@@ -165,10 +164,9 @@ def effective_rights(grants: DataFrame, roles: DataFrame, closure: DataFrame, ob
                                                      F.col("group_id").alias("_group"))
     via_group = named.select(F.col("role_id").alias("_group"), "object_id", "column_name", "privilege_type").join(
         flows, "_group").select(*cols, F.lit("group").alias("origin"))
-    # PUBLIC is a group every role belongs to.  All roles share that one key, so
-    # the (small) PUBLIC grants are broadcast instead of shuffling every role to one task.
+    # PUBLIC is a group every role belongs to.
     members = roles.select("role_id", F.lit(PUBLIC).alias("grantee"))
-    public_grants = broadcast_if_small(grants.where(F.col("grantee") == F.lit(PUBLIC)))
+    public_grants = grants.where(F.col("grantee") == F.lit(PUBLIC))
     public = members.join(public_grants, "grantee").select(*cols, F.lit("public").alias("origin"))
     owner = objects.join(roles.select(F.col("role_id").alias("owner_id")), "owner_id").select(
         F.col("owner_id").alias("role_id"), "object_id", F.lit(None).cast("string").alias("column_name"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.vocab import DEFAULT_SEGMENT, SEGMENTS, UNKNOWN
-from ledgerlake.operators.lookup import broadcast_if_small
 from ledgerlake.plans.silver import silver_tables, with_audit
 from ledgerlake.schemas import BRANCH_PERFORMANCE_SUMMARY, CUSTOMER_360, DAILY_TRANSACTION_SUMMARY
 
@@ -59,7 +58,7 @@ def daily_transaction_summary(fact: DataFrame, accounts: DataFrame, branches: Da
     per_account_day = typed.groupBy(
         "account_id", F.to_date("transaction_date").alias("transaction_date"), "transaction_type"
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-    branch_names = broadcast_if_small(branches.select("branch_id", "branch_name"))
+    branch_names = branches.select("branch_id", "branch_name")
     located = (
         per_account_day.join(accounts.select("account_id", "branch_id", "account_type"), "account_id")
         .join(branch_names, "branch_id")

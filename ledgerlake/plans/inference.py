@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.vocab import TRANSACTION_TYPE, UNKNOWN
-from ledgerlake.operators.lookup import broadcast_if_small
 from ledgerlake.plans.silver import silver_tables
 
 FEATURES = ("channel", "merchant_word", "amount_band")
@@ -52,12 +51,12 @@ def predict(model: dict[str, DataFrame], rows: DataFrame, key: str = "transactio
     features = tuple(f for f in FEATURES if f in model)
     candidates = with_features(rows).select(key, *features).withColumn(
         "transaction_type", F.explode(F.array(*[F.lit(t) for t in TYPES])))
-    scored = candidates.join(broadcast_if_small(prior.withColumnRenamed("n", "_prior")), "transaction_type", "left")
+    scored = candidates.join(prior.withColumnRenamed("n", "_prior"), "transaction_type", "left")
     score: Column = F.log((F.coalesce(F.col("_prior"), F.lit(0)) + F.lit(SMOOTHING))
                           / (total + F.lit(SMOOTHING * len(TYPES))))
     for f in features:
-        counts = broadcast_if_small(model[f].select(F.col("value").alias(f), "transaction_type",
-                                                    F.col("n").alias(f"_n_{f}")))
+        counts = model[f].select(F.col("value").alias(f), "transaction_type",
+                                                    F.col("n").alias(f"_n_{f}"))
         values = F.coalesce(model[f].select(F.count_distinct("value")).scalar(), F.lit(0))
         scored = scored.join(counts, [f, "transaction_type"], "left")
         score = score + F.log((F.coalesce(F.col(f"_n_{f}"), F.lit(0)) + F.lit(SMOOTHING))

@@ -48,11 +48,11 @@ class LabStore:
              ) -> DataFrame:
         """Publish ``change(current rows, key high-water mark)`` as the next snapshot and return it.
 
-        The high-water mark carries over unchanged unless ``high_water`` is given,
-        so deleting rows never makes their keys available again.
+        The high-water mark covers all keys that the table has had, also those given explicitly, so
+        deleting rows never makes their keys available again.
         """
         table = self.table(name)
-        mark = self.high_water(name) if high_water is None else high_water
+        mark = max(self.high_water(name), self.max_key(table.read(), KEYS[name]), high_water or 0)
         version = table.publish(change(table.read(), mark), {"high_water": mark})
         return table.read(version)
 
@@ -71,9 +71,9 @@ def insert_batch(store: LabStore, name: str, batch: DataFrame, required: tuple[s
     """Append ``batch`` (bound by column name) with generated keys.
 
     Keys start above both the stored high-water mark and the greatest key in
-    the table, so they never collide with explicit or deleted keys.  Keys given
-    explicitly by other edits do not move the mark, as with a sequence.
+    the table, so they never collide with explicit or deleted keys.
     """
+    batch = batch.checkpoint()
     key = KEYS[name]
     current = store.table(name).read()
     start = max(store.high_water(name), store.max_key(current, key))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.vocab import UNKNOWN
-from ledgerlake.operators.lookup import broadcast_if_small, flag_exists
+from ledgerlake.operators.lookup import flag_exists
 from ledgerlake.plans.gold import (
     MONEY,
     activity_per_account,
@@ -51,7 +51,7 @@ def orphan_transaction_summary(fact: DataFrame) -> DataFrame:
 def orphan_account_list(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Accounts whose customer or branch is missing from its dimension."""
     flagged = flag_exists(accounts, customers.select("customer_id"), "customer_id", "_has_customer")
-    flagged = flag_exists(flagged, broadcast_if_small(branches.select("branch_id")), "branch_id", "_has_branch")
+    flagged = flag_exists(flagged, branches.select("branch_id"), "branch_id", "_has_branch")
     return flagged.where(~F.col("_has_customer") | ~F.col("_has_branch")).select(
         "account_id", "customer_id", "branch_id",
         (~F.col("_has_customer")).alias("missing_customer"),
@@ -63,7 +63,7 @@ def orphan_account_list(accounts: DataFrame, customers: DataFrame, branches: Dat
 def negative_balance_list(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Overdrawn accounts with owner name and branch name (NULL when missing from the dimension)."""
     overdrawn = accounts.where(F.col("is_negative_balance"))
-    names = broadcast_if_small(branches.select("branch_id", "branch_name"))
+    names = branches.select("branch_id", "branch_name")
     return (
         overdrawn.join(customers.select("customer_id", "full_name"), "customer_id", "left")
         .join(names, "branch_id", "left")
@@ -203,7 +203,7 @@ def kyc_backlog(customers: DataFrame, as_of=None) -> DataFrame:
 def reconcile_marts(branches: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """Per branch: branch-mart totals against daily-mart totals plus valid Unknown-type transactions."""
     branch_mart = branch_performance_summary(branches, accounts, fact)
-    daily = daily_transaction_summary(fact, accounts, branches).groupBy("branch_name").agg(
+    daily = daily_transaction_summary(fact, accounts, branches).groupBy(F.col("branch_name").alias("_name")).agg(
         F.sum("transaction_count").alias("daily_count"), F.sum("total_amount").alias("daily_total"))
     unknown = (
         valid_transactions(fact).where(F.col("transaction_type") == F.lit(UNKNOWN))
@@ -211,7 +211,7 @@ def reconcile_marts(branches: DataFrame, accounts: DataFrame, fact: DataFrame) -
         .join(accounts.select("account_id", "branch_id"), "account_id")
         .groupBy("branch_id").agg(F.sum("n").alias("unknown_count"), F.sum("amount").alias("unknown_total"))
     )
-    joined = branch_mart.join(daily, "branch_name", "left").join(unknown, "branch_id", "left")
+    joined = branch_mart.join(daily, F.col("branch_name").eqNullSafe(F.col("_name")), "left").join(unknown, "branch_id", "left")
     out = joined.select(
         "branch_id", "branch_name",
         F.col("total_transactions").cast("bigint").alias("branch_count"),

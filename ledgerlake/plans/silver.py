@@ -38,12 +38,17 @@ def with_audit(df: DataFrame, spec: TableSpec) -> DataFrame:
     return spec.conform(stamped)
 
 
-def _validated(df: DataFrame, spec: TableSpec, raw_pairs: list[tuple[str, str]], raw_key: str) -> DataFrame:
-    """Fail on malformed values and over-long text; drop the raw helper columns."""
+def _validated(df: DataFrame, spec: TableSpec, raw_pairs: list[tuple[str, str]], raw_key: str,
+               carrier: str) -> DataFrame:
+    """Fail on malformed values and over-long text; drop the raw helper columns.
+
+    ``carrier`` is a column that deduplication reads.  Rows without a key are never checked, also when
+    the optimizer moves the check before the step that leaves them out.
+    """
     checks = parse_failures(raw_pairs) + length_failures(spec.max_length)
     issues = df.withColumn("_issue", problems(checks))
     message = F.concat(F.lit(f"{spec.name}: row with id '"), F.col(raw_key), F.lit("' fails: "), F.col("_issue"))
-    checked = fail_rows(issues, F.col("_issue") != F.lit(""), message, spec.key[0])
+    checked = fail_rows(issues, F.col(raw_key).isNotNull() & (F.col("_issue") != F.lit("")), message, carrier)
     return checked.drop(*({raw for raw, _ in raw_pairs} | {raw_key, "_issue"}))
 
 
@@ -78,7 +83,7 @@ def clean_branches(bronze: DataFrame) -> DataFrame:
         title_case(F.trim("province")).alias("province"),
     )
     cleaned = cleaned.withColumn("_raw_key", F.col("_raw_branch_id"))
-    valid = _validated(cleaned, DIM_BRANCH, [("_raw_branch_id", "branch_id")], "_raw_key").distinct()
+    valid = _validated(cleaned, DIM_BRANCH, [("_raw_branch_id", "branch_id")], "_raw_key", "branch_code").distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy("branch_id"))
     counted = valid.withColumn("_versions", versions)
     message = F.concat(F.lit("dim_branch: branch id "), F.col("branch_id").cast("string"),
@@ -139,7 +144,7 @@ def clean_customers(bronze: DataFrame, validate: bool = True) -> DataFrame:
     if not validate:
         return latest_customer_versions(parsed.where(F.col("customer_id").isNotNull()))
     valid = _validated(parsed.withColumn("_raw_key", F.col("_raw_customer_id")), DIM_CUSTOMER,
-                       CUSTOMER_RAW_PAIRS, "_raw_key")
+                       CUSTOMER_RAW_PAIRS, "_raw_key", "customer_updated_at")
     return latest_customer_versions(valid)
 
 
@@ -189,7 +194,7 @@ def clean_accounts(bronze: DataFrame, validate: bool = True) -> DataFrame:
     if not validate:
         return one_per_key(parsed.where(F.col("account_id").isNotNull()), "account_id", ACCOUNT_TIES)
     valid = _validated(parsed.withColumn("_raw_key", F.col("_raw_account_id")), DIM_ACCOUNT,
-                       ACCOUNT_RAW_PAIRS, "_raw_key")
+                       ACCOUNT_RAW_PAIRS, "_raw_key", ACCOUNT_TIES[0])
     return one_per_key(valid, "account_id", ACCOUNT_TIES)
 
 
@@ -240,7 +245,7 @@ def add_row_flags(df: DataFrame) -> DataFrame:
 def validated_transactions(bronze: DataFrame) -> DataFrame:
     """All keyed transaction rows, cleaned, failing the job on malformed values."""
     parsed = parse_transactions(bronze).withColumn("_raw_key", F.col("_raw_transaction_id"))
-    return _validated(parsed, FACT_TRANSACTION, TRANSACTION_RAW_PAIRS, "_raw_key")
+    return _validated(parsed, FACT_TRANSACTION, TRANSACTION_RAW_PAIRS, "_raw_key", "transaction_created_at")
 
 
 TRANSACTION_TIES = ["transaction_reference", "account_id", "transaction_date", "transaction_type", "amount",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.lookup import broadcast_if_small
 from ledgerlake.plans.gold import MONEY, valid_transactions
 from ledgerlake.plans.silver import silver_tables
 
@@ -30,7 +29,7 @@ def province_daily_trend(fact: DataFrame, accounts: DataFrame, branches: DataFra
     per_account_day = valid_transactions(fact).where(F.col("transaction_date").isNotNull()).groupBy(
         "account_id", F.to_date("transaction_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-    provinces = broadcast_if_small(branches.select("branch_id", "province"))
+    provinces = branches.select("branch_id", "province")
     daily = (per_account_day.join(accounts.select("account_id", "branch_id"), "account_id")
              .join(provinces, "branch_id")
              .groupBy("province", "day")

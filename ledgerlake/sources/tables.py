@@ -50,20 +50,13 @@ def bronze_form(df: DataFrame, spec: TableSpec | None = None) -> DataFrame:
     return df.select(cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all task slots when its scan yields fewer partitions than slots.
+def read_bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A raw feed table of ``tables_dir`` in bronze form (no ingestion timestamp).
 
-    Cleaning raw text is CPU-bound (regular expressions, title casing), so a
-    feed stored in a few large row groups would otherwise be parsed by a few
-    cores.  Large inputs already scan as many partitions and are left alone.
+    Rows are dealt out by their key first: cleaning raw text costs far more than moving it, and files
+    with few row groups would leave most of it to a few tasks.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
-def read_bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw feed table of ``tables_dir`` in bronze form (no ingestion timestamp)."""
     spec = _RAW[name]
-    df = spread(read_table(spark, tables_dir, name))
+    df = read_table(spark, tables_dir, name).repartition(F.col(spec.column_names[0]))
     return df.select([null_if_na(F.col(c)).alias(c) if c != "source_file" else F.col(c) for c in df.columns
                       if c in spec.column_names])

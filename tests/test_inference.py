@@ -17,6 +17,10 @@ def test_proposals_cover_unknown_rows(spark, medium_dir):
     assert out.where((F.col("confidence") <= 0) | (F.col("confidence") > 1.000001)).count() == 0
 
 
+def test_job_runs_with_default_settings(spark, small_dir):
+    assert inference.transaction_type_inference(spark, small_dir).count() > 0
+
+
 def test_chosen_model_not_worse_than_majority(spark, medium_dir):
     fact = silver_tables(spark, medium_dir)["fact_transaction"].checkpoint()
     typed = fact.where(F.col("transaction_type") != "Unknown")

@@ -62,12 +62,23 @@ def test_insert_update_delete_and_keys_not_reused(spark):
     assert updated.where("emp_id = 5").collect()[0]["salary"] == Decimal("90000.00")
     deleted = store.edit("employees", lambda rows, _: delete_where(rows, F.col("emp_id") == 5))
     assert deleted.where("emp_id = 5").count() == 0
-    # Id 5 was given explicitly, so it never moved the key counter (still at 3).
     again = lab.insert_batch(store, "employees", spark.createDataFrame([("Finn",)], "name string"))
-    assert again.where(F.col("name") == "Finn").collect()[0]["emp_id"] == 4
-    store.edit("employees", lambda rows, _: delete_where(rows, F.col("emp_id") == 4))
+    assert again.where(F.col("name") == "Finn").collect()[0]["emp_id"] == 6
+    store.edit("employees", lambda rows, _: delete_where(rows, F.col("emp_id") == 6))
     last = lab.insert_batch(store, "employees", spark.createDataFrame([("Gus",)], "name string"))
-    assert last.where(F.col("name") == "Gus").collect()[0]["emp_id"] == 5
+    assert last.where(F.col("name") == "Gus").collect()[0]["emp_id"] == 7
+
+
+def test_batch_from_a_shuffle_keeps_every_row(spark):
+    store = seed(spark)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        batch = spark.range(20_000).groupBy((F.col("id") % 15_000).alias("k")).count().select(
+            F.col("k").cast("string").alias("name"))
+        out = lab.insert_batch(store, "employees", batch)
+        assert out.count() == 15_003 and out.select("emp_id").distinct().count() == 15_003
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def test_failed_edit_keeps_previous_snapshot(spark):

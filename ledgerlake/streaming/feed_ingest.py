@@ -29,7 +29,8 @@ def feed_stream(spark: SparkSession, pattern: str, spec: TableSpec, max_files_pe
     fails the stream instead of being bound by position.
     """
     schema = StructType([StructField(c, StringType(), True) for c in text_columns(spec)])
-    reader = spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
+    reader = spark.readStream.options(**CSV_OPTIONS).option("mode", "FAILFAST").option(
+        "enforceSchema", "false").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(pattern)

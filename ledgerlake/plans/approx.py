@@ -57,7 +57,7 @@ def top_merchants(fact: DataFrame, limit: int = 20, capacity: int = 1000) -> Dat
 # ---------------------------------------------------------------- jobs over a data folder
 
 def approx_distinct_customers_per_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return distinct_customers_per_branch(s["fact_transaction"], s["dim_account"])
 
 

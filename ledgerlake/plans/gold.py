@@ -146,19 +146,19 @@ def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily transaction mart built from the raw feeds of ``tables_dir``."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     mart = daily_transaction_summary(s["fact_transaction"], s["dim_account"], s["dim_branch"])
     return with_audit(mart, DAILY_TRANSACTION_SUMMARY)
 
 
 def customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer 360 mart built from the raw feeds of ``tables_dir``."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return with_audit(customer_360(s["dim_customer"], s["dim_account"], s["fact_transaction"]), CUSTOMER_360)
 
 
 def branch_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The branch performance mart built from the raw feeds of ``tables_dir``."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     mart = branch_performance_summary(s["dim_branch"], s["dim_account"], s["fact_transaction"])
     return with_audit(mart, BRANCH_PERFORMANCE_SUMMARY)

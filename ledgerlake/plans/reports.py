@@ -246,23 +246,23 @@ def negative_balance_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def invalid_email_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     mart = customer_360(s["dim_customer"], s["dim_account"], s["fact_transaction"])
     return invalid_email_list(mart, s["dim_customer"])
 
 
 def customer_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return segment_counts(customer_360(s["dim_customer"], s["dim_account"], s["fact_transaction"]))
 
 
 def top_customers_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return top_customers(customer_360(s["dim_customer"], s["dim_account"], s["fact_transaction"]))
 
 
 def branch_volume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     mart = branch_performance_summary(s["dim_branch"], s["dim_account"], s["fact_transaction"])
     return branch_ranking(mart, s["dim_branch"])
 
@@ -286,7 +286,7 @@ def account_inactivity(spark: SparkSession, tables_dir: str, days: int = 90) ->
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return reconcile_marts(s["dim_branch"], s["dim_account"], s["fact_transaction"])
 
 

@@ -129,6 +129,12 @@ CUSTOMER_TIES = ["customer_code", "full_name", "gender", "date_of_birth", "email
                  "kyc_status", "customer_created_at", "is_valid_email"]
 
 
+def validated_customers(bronze: DataFrame) -> DataFrame:
+    """All keyed customer rows, cleaned, failing the job on malformed values."""
+    parsed = parse_customers(bronze).withColumn("_raw_key", F.col("_raw_customer_id"))
+    return _validated(parsed, DIM_CUSTOMER, CUSTOMER_RAW_PAIRS, "_raw_key", "customer_updated_at")
+
+
 def latest_customer_versions(cleaned: DataFrame) -> DataFrame:
     """Per customer id, the version with the greatest update time (an undated version wins)."""
     return latest_per_key(cleaned, "customer_id", "customer_updated_at", CUSTOMER_TIES)
@@ -140,12 +146,9 @@ def clean_customers(bronze: DataFrame, validate: bool = True) -> DataFrame:
     With ``validate=False`` nothing is checked and the ``_raw_*`` text is kept,
     for reports on what a validated build would reject.
     """
-    parsed = parse_customers(bronze)
     if not validate:
-        return latest_customer_versions(parsed.where(F.col("customer_id").isNotNull()))
-    valid = _validated(parsed.withColumn("_raw_key", F.col("_raw_customer_id")), DIM_CUSTOMER,
-                       CUSTOMER_RAW_PAIRS, "_raw_key", "customer_updated_at")
-    return latest_customer_versions(valid)
+        return latest_customer_versions(parse_customers(bronze).where(F.col("customer_id").isNotNull()))
+    return latest_customer_versions(validated_customers(bronze))
 
 
 # ---------------------------------------------------------------- accounts
@@ -209,10 +212,11 @@ TRANSACTION_RAW_PAIRS = [
 ]
 
 
-def parse_transactions(bronze: DataFrame, keep_raw: bool = True) -> DataFrame:
+def parse_transactions(bronze: DataFrame, keep_raw: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed transaction rows, every field cleaned; one output row per raw row.
 
-    With ``keep_raw`` the raw text of parsed fields is kept in ``_raw_*`` columns.
+    With ``keep_raw`` the raw text of parsed fields is kept in ``_raw_*`` columns.  Columns named in
+    ``keep`` are passed on as they are.
     """
     keyed = bronze.where(F.col("transaction_id").isNotNull())
     raw = [F.col(src).alias(dst) for dst, src in (
@@ -220,7 +224,7 @@ def parse_transactions(bronze: DataFrame, keep_raw: bool = True) -> DataFrame:
         ("_raw_transaction_date", "transaction_date"), ("_raw_amount", "amount"),
         ("_raw_created_at", "created_at"))] if keep_raw else []
     return keyed.select(
-        *raw,
+        *raw, *keep,
         to_int("transaction_id").alias("transaction_id"),
         normalize_code("transaction_reference").alias("transaction_reference"),
         to_int("account_id").alias("account_id"),
@@ -242,9 +246,9 @@ def add_row_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def validated_transactions(bronze: DataFrame) -> DataFrame:
+def validated_transactions(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All keyed transaction rows, cleaned, failing the job on malformed values."""
-    parsed = parse_transactions(bronze).withColumn("_raw_key", F.col("_raw_transaction_id"))
+    parsed = parse_transactions(bronze, keep=keep).withColumn("_raw_key", F.col("_raw_transaction_id"))
     return _validated(parsed, FACT_TRANSACTION, TRANSACTION_RAW_PAIRS, "_raw_key", "transaction_created_at")
 
 
@@ -297,12 +301,22 @@ def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_audit(fact, FACT_TRANSACTION)
 
 
-def silver_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All four silver tables (without audit columns) built from the feeds of ``tables_dir``."""
+def silver_tables(spark: SparkSession, tables_dir: str, look_up_accounts: bool = True) -> dict[str, DataFrame]:
+    """All four silver tables (without audit columns) built from the feeds of ``tables_dir``.
+
+    Jobs that join their transaction totals to the accounts (inner match) need no lookup before that:
+    without ``look_up_accounts``, is_valid_account only says that a transaction names an account.
+    """
     accounts = clean_accounts(read_bronze(spark, tables_dir, "accounts_raw"))
+    transactions = read_bronze(spark, tables_dir, "transactions_raw")
+    if look_up_accounts:
+        fact = clean_transactions(transactions, accounts)
+    else:
+        fact = add_row_flags(latest_transaction_versions(validated_transactions(transactions)).withColumn(
+            "is_valid_account", F.col("account_id").isNotNull()))
     return {
         "dim_branch": clean_branches(read_bronze(spark, tables_dir, "branches_raw")),
         "dim_customer": clean_customers(read_bronze(spark, tables_dir, "customers_raw")),
         "dim_account": accounts,
-        "fact_transaction": clean_transactions(read_bronze(spark, tables_dir, "transactions_raw"), accounts),
+        "fact_transaction": fact,
     }

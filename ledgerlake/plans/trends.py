@@ -85,17 +85,17 @@ def channel_mix(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def province_daily_volume_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily valid volume per province with a 7-day moving sum."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return province_daily_trend(s["fact_transaction"], s["dim_account"], s["dim_branch"])
 
 
 def customer_volume_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer months whose valid volume fell below half of the previous active month."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return customer_volume_drops(s["fact_transaction"], s["dim_account"])
 
 
 def branch_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of valid volume per branch and channel in each month."""
-    s = silver_tables(spark, tables_dir)
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
     return channel_mix(s["fact_transaction"], s["dim_account"])

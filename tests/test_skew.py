@@ -14,7 +14,7 @@ import os
 import pandas as pd
 import pytest
 
-from ledgerlake.plans import gold, trends
+from ledgerlake.plans import gold, silver, trends
 from ledgerlake.plans import trends_sql as T
 from ledgerlake.plans import warehouse_sql as W
 from tests.compare import assert_matches_sql
@@ -27,6 +27,8 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    # A partition is split between the map tasks that wrote it, so several must have done so.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
@@ -82,3 +84,19 @@ def test_hot_account_holds_a_third_of_the_rows(spark, skewed_dir):
         "volume_drops"])
 def test_matches_reference_sql_under_skew(skew_session, skewed_dir, job, sql):
     assert_matches_sql(job(skew_session, skewed_dir), sql, skewed_dir)
+
+
+def test_busy_account_is_split_over_tasks(skew_session, skewed_dir):
+    fact = silver.fact_transaction(skew_session, skewed_dir)
+    assert_matches_sql(fact, W.FACT_TRANSACTION_SQL, skewed_dir)
+    fact = silver.fact_transaction(skew_session, skewed_dir)
+    fact.collect()
+    assert "SortMergeJoin(skew=true)" in fact._jdf.queryExecution().executedPlan().toString()
+
+
+def test_marts_total_each_account_before_moving_its_transactions(spark, small_dir):
+    plan = gold.customer_mart(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = [line.strip(" :+-*()0123456789") for line in plan.splitlines()]
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "transactions_raw" in line)
+    moved = max(i for i, line in enumerate(lines[:scan]) if line.startswith("Exchange hashpartitioning(account_id"))
+    assert lines[moved + 1].startswith("HashAggregate(keys=[account_id") and "partial_count" in lines[moved + 1]

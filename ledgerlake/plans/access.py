@@ -17,7 +17,7 @@ each (grantee, object, column, privilege) tuple is set by its latest entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.privileges import (
@@ -47,7 +47,7 @@ def expand_log(log: DataFrame, objects: DataFrame, keep_unknown: bool = False) -
     A plain entry targets its object; an ``all_of_kind`` entry targets the
     objects of those kinds in the schema that exist before the entry.  ALL
     expands by the target's kind.  Entries on unknown objects expand to nothing,
-    or with ``keep_unknown`` to themselves with ALL kept as ALL.
+    or with ``keep_unknown`` (schema-wide ones too) to themselves with ALL kept as ALL.
     """
     kinds = objects.select("object_id", "kind")
     plain = log.where(F.col("all_of_kind").isNull())
@@ -68,7 +68,7 @@ def expand_log(log: DataFrame, objects: DataFrame, keep_unknown: bool = False) -
         F.explode(expand_privilege(F.col("privilege_type"), F.col("kind"), F.col("column_name")))
         .alias("privilege_type"))
     if keep_unknown:
-        unknown = plain.join(kinds, "object_id", "left_anti").select(*EVENT)
+        unknown = log.join(kinds, "object_id", "left_anti").select(*EVENT)
         expanded = expanded.unionByName(unknown)
     return expanded
 
@@ -149,12 +149,12 @@ def membership_closure(edges: DataFrame, roles: DataFrame) -> DataFrame:
         F.coalesce(F.col("inherited"), F.lit(False)).alias("inherited"))
 
 
-def effective_rights(grants: DataFrame, roles: DataFrame, closure: DataFrame, objects: DataFrame) -> DataFrame:
-    """Rights of every role on every object, one row per origin.
+def own_rights(grants: DataFrame, roles: DataFrame, closure: DataFrame, objects: DataFrame) -> DataFrame:
+    """Rights that roles hold otherwise than through PUBLIC, one row per origin.
 
     ``direct``: granted to the role's name; ``group``: granted to a group the
-    role inherits from; ``public``: granted to PUBLIC; ``owner``: every privilege
-    of the kind on owned objects; ``superuser``: one row with privilege ALL.
+    role inherits from; ``owner``: every privilege of the kind on owned objects;
+    ``superuser``: one row with privilege ALL.
     """
     names = roles.select("role_id", F.col("role_name").alias("grantee"))
     named = grants.join(names, "grantee")
@@ -164,21 +164,34 @@ def effective_rights(grants: DataFrame, roles: DataFrame, closure: DataFrame, ob
                                                      F.col("group_id").alias("_group"))
     via_group = named.select(F.col("role_id").alias("_group"), "object_id", "column_name", "privilege_type").join(
         flows, "_group").select(*cols, F.lit("group").alias("origin"))
-    # PUBLIC is a group every role belongs to.
-    members = roles.select("role_id", F.lit(PUBLIC).alias("grantee"))
-    public_grants = grants.where(F.col("grantee") == F.lit(PUBLIC))
-    public = members.join(public_grants, "grantee").select(*cols, F.lit("public").alias("origin"))
     owner = objects.join(roles.select(F.col("role_id").alias("owner_id")), "owner_id").select(
         F.col("owner_id").alias("role_id"), "object_id", F.lit(None).cast("string").alias("column_name"),
         F.explode(kind_privileges(F.col("kind"))).alias("privilege_type"), F.lit("owner").alias("origin"))
     superuser = roles.where(F.col("is_superuser")).select(
         "role_id", F.lit(None).cast("bigint").alias("object_id"), F.lit(None).cast("string").alias("column_name"),
         F.lit("ALL").alias("privilege_type"), F.lit("superuser").alias("origin"))
-    return direct.unionByName(via_group).unionByName(public).unionByName(owner).unionByName(superuser).distinct()
+    return direct.unionByName(via_group).unionByName(owner).unionByName(superuser).distinct()
 
 
-def review_requests(requests: DataFrame, rights: DataFrame, roles: DataFrame, objects: DataFrame) -> DataFrame:
-    """Allow each request or name the first missing link: role, object, connect, usage, privilege."""
+def public_rights(grants: DataFrame) -> DataFrame:
+    """(object_id, column_name, privilege_type) granted to PUBLIC, and so to every role."""
+    return grants.where(F.col("grantee") == F.lit(PUBLIC)).select("object_id", "column_name", "privilege_type").distinct()
+
+
+def effective_rights(grants: DataFrame, roles: DataFrame, closure: DataFrame, objects: DataFrame) -> DataFrame:
+    """Rights of every role on every object, one row per origin: those of :func:`own_rights`, and ``public``.
+
+    This repeats each PUBLIC right for every role.  Jobs that look rights up take the two apart instead.
+    """
+    # PUBLIC is a group every role belongs to.
+    members = roles.select("role_id", F.lit(PUBLIC).alias("grantee")).distinct()
+    public = members.join(public_rights(grants).withColumn("grantee", F.lit(PUBLIC)), "grantee").select(
+        "role_id", "object_id", "column_name", "privilege_type", F.lit("public").alias("origin"))
+    return own_rights(grants, roles, closure, objects).unionByName(public)
+
+
+def locate(requests: DataFrame, roles: DataFrame, objects: DataFrame) -> DataFrame:
+    """``requests`` with the role and object they name, and the object's schema and database."""
     obj = objects.select("object_id", "kind", "parent_id", F.col("owner_id").alias("_owner"))
     parents = objects.select(F.col("object_id").alias("parent_id"), F.col("parent_id").alias("_grandparent"))
     located = obj.join(parents, "parent_id", "left").select(
@@ -188,37 +201,51 @@ def review_requests(requests: DataFrame, rights: DataFrame, roles: DataFrame, ob
         .otherwise(F.col("_grandparent")).alias("_database"),
         F.when(~F.col("kind").isin("database", "schema"), F.col("parent_id")).alias("_schema"))
     who = roles.select(F.col("role_name"), F.col("role_id"), F.col("is_superuser"))
-    base = requests.join(who, "role_name", "left").join(located, "object_id", "left")
-
-    held = rights.where(F.col("object_id").isNotNull()).select("role_id", "object_id", "column_name",
-                                                               "privilege_type").distinct()
-    whole = held.where(F.col("column_name").isNull()).select("role_id", "object_id", "privilege_type")
-    connect = whole.where(F.col("privilege_type") == F.lit("CONNECT")).select(
-        "role_id", F.col("object_id").alias("_database"), F.lit(True).alias("_has_connect"))
-    usage = whole.where(F.col("privilege_type") == F.lit("USAGE")).select(
-        "role_id", F.col("object_id").alias("_schema"), F.lit(True).alias("_has_usage"))
-    on_object = whole.select("role_id", "object_id", "privilege_type", F.lit(True).alias("_has_object"))
-    on_column = held.where(F.col("column_name").isNotNull()).select(
-        "role_id", "object_id", "column_name", "privilege_type", F.lit(True).alias("_has_column"))
-    checked = (
-        base.join(connect, ["role_id", "_database"], "left")
-        .join(usage, ["role_id", "_schema"], "left")
-        .join(on_object, ["role_id", "object_id", "privilege_type"], "left")
-        .join(on_column, ["role_id", "object_id", "column_name", "privilege_type"], "left")
-    )
-    superuser = F.coalesce(F.col("is_superuser"), F.lit(False))
+    return requests.join(who, "role_name", "left").join(located, "object_id", "left")
+
+
+def check_links(requests: DataFrame, own: DataFrame, public: DataFrame, roles: DataFrame, objects: DataFrame
+                ) -> DataFrame:
+    """Located ``requests`` with each link of their chain (_connect, _usage, _privilege) and denied_at.
+
+    denied_at is the first missing link: role, object, connect, usage or privilege; NULL if none is.
+    Each link is looked up among the role's own rights and among those of PUBLIC.
+    """
+    checked = locate(requests, roles, objects)
+    held = own.where(F.col("object_id").isNotNull()).select("role_id", "object_id", "column_name",
+                                                            "privilege_type").distinct()
+    for rights, who, mark in ((held, ["role_id"], "own"), (public, [], "public")):
+        whole = rights.where(F.col("column_name").isNull()).drop("column_name")
+        for privilege, place, link in (("CONNECT", "_database", "connect"), ("USAGE", "_schema", "usage")):
+            found = whole.where(F.col("privilege_type") == F.lit(privilege)).select(
+                *who, F.col("object_id").alias(place), F.lit(True).alias(f"_{mark}_{link}"))
+            checked = checked.join(found, [*who, place], "left")
+        on_object = whole.withColumn(f"_{mark}_object", F.lit(True))
+        on_column = rights.where(F.col("column_name").isNotNull()).withColumn(f"_{mark}_column", F.lit(True))
+        checked = checked.join(on_object, [*who, "object_id", "privilege_type"], "left").join(
+            on_column, [*who, "object_id", "column_name", "privilege_type"], "left")
+    passes = F.coalesce(F.col("is_superuser"), F.lit(False))
     owner = F.coalesce(F.col("_owner") == F.col("role_id"), F.lit(False))
-    denied = (
-        F.when(F.col("role_id").isNull(), F.lit("role"))
-        .when(F.col("kind").isNull(), F.lit("object"))
-        .when(superuser, F.lit(None))
-        .when(F.col("_has_connect").isNull(), F.lit("connect"))
-        .when(F.col("_schema").isNotNull() & F.col("_has_usage").isNull(), F.lit("usage"))
-        .when(owner | F.col("_has_object").isNotNull()
-              | (F.col("column_name").isNotNull() & F.col("_has_column").isNotNull()), F.lit(None))
-        .otherwise(F.lit("privilege"))
-    ).cast("string")
-    return checked.select("request_id", denied.alias("denied_at")).select(
+
+    def any_of(*marks: str) -> Column:
+        return F.coalesce(*marks, F.lit(False))
+
+    linked = checked.withColumns({
+        "_connect": passes | any_of("_own_connect", "_public_connect"),
+        "_usage": passes | F.col("_schema").isNull() | any_of("_own_usage", "_public_usage"),
+        "_privilege": passes | owner | any_of("_own_object", "_public_object", "_own_column", "_public_column")})
+    denied = (F.when(F.col("role_id").isNull(), F.lit("role")).when(F.col("kind").isNull(), F.lit("object"))
+              .when(~F.col("_connect"), F.lit("connect")).when(~F.col("_usage"), F.lit("usage"))
+              .when(~F.col("_privilege"), F.lit("privilege")))
+    return linked.withColumn("denied_at", denied).select(
+        *requests.columns, "role_id", "is_superuser", "kind", "_owner", "_database", "_schema",
+        "_connect", "_usage", "_privilege", "denied_at")
+
+
+def review_requests(requests: DataFrame, own: DataFrame, public: DataFrame, roles: DataFrame, objects: DataFrame
+                    ) -> DataFrame:
+    """Allow each request or name the first missing link: role, object, connect, usage, privilege."""
+    return check_links(requests, own, public, roles, objects).select(
         "request_id", F.col("denied_at").isNull().alias("allowed"), "denied_at")
 
 
@@ -251,8 +278,18 @@ class Catalog:
     def rights(self) -> DataFrame:
         return effective_rights(self.grants_in_force(), self.roles, self.closure(), self.objects)
 
+    def own_rights(self) -> DataFrame:
+        return own_rights(self.grants_in_force(), self.roles, self.closure(), self.objects)
+
+    def public_rights(self) -> DataFrame:
+        return public_rights(self.grants_in_force())
+
+    def check(self, requests: DataFrame) -> DataFrame:
+        """Every link of the requests' chains, as :func:`check_links` gives them."""
+        return check_links(requests, self.own_rights(), self.public_rights(), self.roles, self.objects)
+
     def review(self) -> DataFrame:
-        return review_requests(self.requests(), self.rights(), self.roles, self.objects)
+        return review_requests(self.requests(), self.own_rights(), self.public_rights(), self.roles, self.objects)
 
 
 def role_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +367,10 @@ def readable_columns(rights: DataFrame, roles: DataFrame, columns: DataFrame) ->
 def permitted_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every role, the columns of the lab's employees and orders tables it may read."""
     c = Catalog(spark, tables_dir)
-    return readable_columns(c.rights(), c.roles, table_columns(spark, tables_dir))
+    # Only rights on the two tables can matter, so only those of PUBLIC are repeated for every role.
+    lab = F.col("object_id").isin(*LAB_TABLES)
+    rights = effective_rights(c.grants_in_force().where(lab), c.roles, c.closure(), c.objects.where(lab))
+    return readable_columns(rights, c.roles, table_columns(spark, tables_dir))
 
 
 def extract_permitted(df: DataFrame, role_id: int, object_id: int, permitted: DataFrame) -> DataFrame:

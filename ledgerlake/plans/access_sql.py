@@ -212,7 +212,7 @@ with_unknown AS (
   SELECT * FROM expanded
   UNION ALL
   SELECT seq, action, grantor, grantee, object_id, column_name, privilege_type FROM grant_log l
-  WHERE l.all_of_kind IS NULL AND l.object_id NOT IN (SELECT object_id FROM db_objects)
+  WHERE l.object_id NOT IN (SELECT object_id FROM db_objects)
 ),""" + _compacted("with_unknown", "dgr") + """
 SELECT * FROM (
   SELECT grantee, object_id, column_name, privilege_type,

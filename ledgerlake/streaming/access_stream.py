@@ -1,6 +1,6 @@
 """Decide access requests as they arrive, against a catalog fixed for the run.
 
-Requests stream from Parquet files; the catalog's effective rights are
+Requests stream from Parquet files; the catalog's rights are
 computed once and checkpointed.  The review is a chain of stream-static left
 joins, so each request is decided in the micro-batch that brings it, and the
 Parquet file sink appends each decision exactly once across restarts.
@@ -21,9 +21,9 @@ def start_access_review(spark: SparkSession, requests_dir: str, catalog: Catalog
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append a decision for every request file landing in ``requests_dir`` to ``decisions_dir``."""
     shared_dir(spark)
-    rights = catalog.rights().checkpoint()
+    own, public = catalog.own_rights().checkpoint(), catalog.public_rights().checkpoint()
     requests = spark.readStream.schema(REQUEST_SCHEMA).parquet(requests_dir)
-    decisions = review_requests(requests, rights, catalog.roles, catalog.objects)
+    decisions = review_requests(requests, own, public, catalog.roles, catalog.objects)
     writer = (decisions.writeStream.format("parquet").option("path", decisions_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

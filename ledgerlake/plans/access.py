@@ -107,7 +107,7 @@ def default_rule_grants(rules: DataFrame, objects: DataFrame) -> DataFrame:
         "object_id", "grantee", "privilege_type", "granted_seq")
 
 
-def _default_events(rules: DataFrame, objects: DataFrame, roles: DataFrame) -> DataFrame:
+def default_events(rules: DataFrame, objects: DataFrame, roles: DataFrame) -> DataFrame:
     grants = default_rule_grants(rules, objects)
     owners = objects.select("object_id", "owner_id").join(
         roles.select(F.col("role_id").alias("owner_id"), F.col("role_name").alias("grantor")), "owner_id", "left")
@@ -126,7 +126,7 @@ def _builtin_events(objects: DataFrame) -> DataFrame:
 def grants_in_force(log: DataFrame, rules: DataFrame, objects: DataFrame, roles: DataFrame) -> DataFrame:
     """The log compacted together with default-rule grants and the built-in PUBLIC rights."""
     events = (expand_log(log, objects).select(*EVENT)
-              .unionByName(_default_events(rules, objects, roles))
+              .unionByName(default_events(rules, objects, roles))
               .unionByName(_builtin_events(objects)))
     return compact(events)
 

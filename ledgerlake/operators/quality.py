@@ -12,6 +12,15 @@ class ValidationError(RuntimeError):
     """Raised when a table fails its checks; nothing was published."""
 
 
+def require_key(df: DataFrame, key: Iterable[str], table: str) -> None:
+    """Raise :class:`ValidationError` if a key is NULL or occurs in more than one row."""
+    key = list(key)
+    missing = F.greatest(*[F.col(c).isNull() for c in key], F.lit(False))
+    bad = df.groupBy(*key).count().where((F.col("count") > 1) | missing).first()
+    if bad:
+        raise ValidationError(f"{table}: key {tuple(bad[c] for c in key)} is missing or has {bad['count']} rows")
+
+
 def problems(checks: Iterable[tuple[Column, str]]) -> Column:
     """Semicolon-separated names of the failed checks of a row; empty when all pass."""
     return F.concat_ws("; ", *[F.when(cond, F.lit(label)) for cond, label in checks])

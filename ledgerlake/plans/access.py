@@ -41,32 +41,43 @@ LAB_TABLES = {500: "employees", 501: "shop_orders"}
 
 # ---------------------------------------------------------------- grant log compaction
 
-def expand_log(log: DataFrame, objects: DataFrame, keep_unknown: bool = False) -> DataFrame:
+def _by_privilege(entries: DataFrame) -> DataFrame:
+    """One row per privilege that an entry names for its ``kind`` of object."""
+    named = expand_privilege(F.col("privilege_type"), F.col("kind"), F.col("column_name"))
+    return entries.withColumn("privilege_type", F.explode(named))
+
+
+def _deciding(entries: DataFrame) -> DataFrame:
+    """The schema-wide entries that can still decide: per right the latest one and the latest REVOKE.
+
+    A later entry covers every object that an earlier one covers.
+    """
+    entry = F.struct("seq", "action", "grantor")
+    last = entries.groupBy("grantee", "schema_id", "kind", "column_name", "privilege_type").agg(
+        F.max(entry).alias("last"), F.max(F.when(F.col("action") != F.lit(GRANT), entry)).alias("revoked"))
+    kept = F.array_compact(F.array_distinct(F.array("last", "revoked")))
+    return last.withColumn("entry", F.explode(kept)).select("entry.*", *last.columns[:5])
+
+
+def expand_log(log: DataFrame, objects: DataFrame, keep_unknown: bool = False, deciding: bool = False) -> DataFrame:
     """One event per (entry, target object, privilege).
 
     A plain entry targets its object; an ``all_of_kind`` entry targets the
     objects of those kinds in the schema that exist before the entry.  ALL
     expands by the target's kind.  Entries on unknown objects expand to nothing,
     or with ``keep_unknown`` (schema-wide ones too) to themselves with ALL kept as ALL.
+    With ``deciding``, schema-wide entries that later ones override are left out.
     """
     kinds = objects.select("object_id", "kind")
-    plain = log.where(F.col("all_of_kind").isNull())
-    targeted = plain.join(kinds, "object_id")
-    wide = (
-        log.where(F.col("all_of_kind").isNotNull())
-        .select("seq", "action", "grantor", "grantee", F.col("object_id").alias("schema_id"), "column_name",
-                "privilege_type", F.explode(schema_wide_kinds(F.col("all_of_kind"))).alias("kind"))
-        .join(objects.select(F.col("parent_id").alias("schema_id"), "kind", "object_id", "created_seq"),
-              ["schema_id", "kind"])
-        .where(F.col("created_seq") < F.col("seq"))
-        .select("seq", "action", "grantor", "grantee", "object_id", "column_name", "privilege_type", "kind")
-    )
-    events = targeted.select("seq", "action", "grantor", "grantee", "object_id", "column_name", "privilege_type",
-                             "kind").unionByName(wide)
-    expanded = events.select(
-        "seq", "action", "grantor", "grantee", "object_id", "column_name",
-        F.explode(expand_privilege(F.col("privilege_type"), F.col("kind"), F.col("column_name")))
-        .alias("privilege_type"))
+    targeted = log.where(F.col("all_of_kind").isNull()).join(kinds, "object_id").select(*EVENT, "kind")
+    wide = log.where(F.col("all_of_kind").isNotNull()).select(
+        *EVENT, F.explode(schema_wide_kinds(F.col("all_of_kind"))).alias("kind"))
+    covered = _by_privilege(wide).withColumnRenamed("object_id", "schema_id")
+    if deciding:
+        covered = _deciding(covered)
+    members = objects.select(F.col("parent_id").alias("schema_id"), "kind", "object_id", "created_seq")
+    on_objects = covered.join(members, ["schema_id", "kind"]).where(F.col("created_seq") < F.col("seq"))
+    expanded = _by_privilege(targeted).select(*EVENT).unionByName(on_objects.select(*EVENT))
     if keep_unknown:
         unknown = log.join(kinds, "object_id", "left_anti").select(*EVENT)
         expanded = expanded.unionByName(unknown)
@@ -125,7 +136,7 @@ def _builtin_events(objects: DataFrame) -> DataFrame:
 
 def grants_in_force(log: DataFrame, rules: DataFrame, objects: DataFrame, roles: DataFrame) -> DataFrame:
     """The log compacted together with default-rule grants and the built-in PUBLIC rights."""
-    events = (expand_log(log, objects).select(*EVENT)
+    events = (expand_log(log, objects, deciding=True)
               .unionByName(default_events(rules, objects, roles))
               .unionByName(_builtin_events(objects)))
     return compact(events)
@@ -267,7 +278,7 @@ class Catalog:
         return read_table(self.spark, self.tables_dir, "access_requests")
 
     def current_grants(self) -> DataFrame:
-        return compact(expand_log(self.log, self.objects).select(*EVENT))
+        return compact(expand_log(self.log, self.objects, deciding=True))
 
     def grants_in_force(self) -> DataFrame:
         return grants_in_force(self.log, self.rules, self.objects, self.roles)
@@ -436,7 +447,7 @@ def public_exposure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangling_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grants in force that name roles or objects that no longer exist."""
     c = Catalog(spark, tables_dir)
-    grants = compact(expand_log(c.log, c.objects, keep_unknown=True))
+    grants = compact(expand_log(c.log, c.objects, keep_unknown=True, deciding=True))
     names = c.roles.select(F.col("role_name").alias("grantee"), F.lit(True).alias("_role"))
     objs = c.objects.select("object_id", F.lit(True).alias("_object"))
     flagged = grants.join(names, "grantee", "left").join(objs, "object_id", "left").select(

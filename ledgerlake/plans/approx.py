@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.vocab import UNKNOWN
-from ledgerlake.operators.heavy_hitters import frequent_items
 from ledgerlake.plans.gold import MONEY, valid_transactions
 from ledgerlake.plans.silver import silver_tables
 
@@ -19,6 +18,8 @@ from ledgerlake.plans.silver import silver_tables
 HLL_LG_K = 12
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
+# Counters of the frequent-items sketch; its error is at most 3.5 / 16384 of the rows with this many.
+TRACKED_ITEMS = 10000
 
 
 def distinct_customers_per_branch(fact: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -44,14 +45,21 @@ def amount_quantiles(fact: DataFrame) -> DataFrame:
         F.col("_q")[1].cast(MONEY).alias("p95"))
 
 
-def top_merchants(fact: DataFrame, limit: int = 20, capacity: int = 1000) -> DataFrame:
-    """The merchants with the most valid transactions, from a one-pass frequent-items summary."""
+def frequent_items(df: DataFrame, column: str, limit: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """(item, count_estimate) for the ``limit`` most frequent values of ``column``, NULL not counted.
+
+    An estimate is never below the true count.
+    """
+    top = F.call_function("approx_top_k", F.col(column), F.lit(limit), F.lit(tracked))
+    return df.where(F.col(column).isNotNull()).agg(top.alias("top")).select(F.inline("top").alias("item", "count_estimate"))
+
+
+def top_merchants(fact: DataFrame, limit: int = 20) -> DataFrame:
+    """The merchants with the most valid transactions, from a one-pass frequent-items sketch."""
     named = valid_transactions(fact).where(F.col("merchant_name") != F.lit(UNKNOWN))
-    counted = frequent_items(named, "merchant_name", capacity).withColumnRenamed("item", "merchant_name")
-    order = [F.desc("count_estimate"), F.asc("merchant_name")]
-    top = counted.orderBy(*order).limit(limit)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"), "merchant_name",
-                      F.col("count_estimate").cast("bigint"))
+    top = frequent_items(named, "merchant_name", limit).withColumnRenamed("item", "merchant_name")
+    order = Window.orderBy(F.desc("count_estimate"), F.asc("merchant_name"))  # over ``limit`` rows
+    return top.select(F.row_number().over(order).cast("int").alias("rank_no"), "merchant_name", "count_estimate")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

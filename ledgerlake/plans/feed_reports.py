@@ -186,7 +186,7 @@ def constraint_breaches(branches: DataFrame, customers: DataFrame, accounts: Dat
                         transactions: DataFrame) -> DataFrame:
     """Every breach of the silver tables' declared constraints, from unvalidated builds of them."""
     dims = [
-        (DIM_BRANCH, parse_branches(branches), {}, branches, "branch_id"),
+        (DIM_BRANCH, parse_branches(branches).drop("_raw_branch_id").distinct(), {}, branches, "branch_id"),
         (DIM_CUSTOMER, clean_customers(customers, validate=False), {}, customers, "customer_id"),
         (DIM_ACCOUNT, clean_accounts(accounts, validate=False), {"current_balance": "_raw_current_balance"},
          accounts, "account_id"),

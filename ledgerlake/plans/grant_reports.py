@@ -107,7 +107,7 @@ def grant_usage(checked: DataFrame, grants: DataFrame, objects: DataFrame, closu
 def privilege_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods in which each privilege was in force."""
     c = Catalog(spark, tables_dir)
-    return periods_in_force(expand_log(c.log, c.objects).select(*EVENT), default_events(c.rules, c.objects, c.roles))
+    return periods_in_force(expand_log(c.log, c.objects), default_events(c.rules, c.objects, c.roles))
 
 
 def access_remediation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,5 +119,5 @@ def access_remediation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grant_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many allowed requests each grant in force has served."""
     c = Catalog(spark, tables_dir)
-    grants = compact(expand_log(c.log, c.objects).select(*EVENT).unionByName(default_events(c.rules, c.objects, c.roles)))
+    grants = compact(expand_log(c.log, c.objects, deciding=True).unionByName(default_events(c.rules, c.objects, c.roles)))
     return grant_usage(c.check(count_asked(c.requests())), grants, c.objects, c.closure(), c.roles)

@@ -54,16 +54,22 @@ def _validated(df: DataFrame, spec: TableSpec, raw_pairs: list[tuple[str, str]],
 
 # ---------------------------------------------------------------- branches
 
-def parse_branches(bronze: DataFrame) -> DataFrame:
-    """Keyed branch rows, every field cleaned, whole-row duplicates collapsed (no checks)."""
+BRANCH_RAW_PAIRS = [("_raw_branch_id", "branch_id")]
+
+def parse_branches(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keyed branch rows, every field cleaned; one output row per raw row.
+
+    Here and in the other feeds, columns named in ``keep`` are passed on as they are.
+    """
     keyed = bronze.where(F.col("branch_id").isNotNull())
     return keyed.select(
+        *keep, F.col("branch_id").alias("_raw_branch_id"),
         to_int("branch_id").alias("branch_id"),
         normalize_code("branch_code").alias("branch_code"),
         title_case(F.trim("branch_name")).alias("branch_name"),
         title_case(F.trim("city")).alias("city"),
         title_case(F.trim("province")).alias("province"),
-    ).distinct()
+    )
 
 
 def clean_branches(bronze: DataFrame) -> DataFrame:
@@ -73,17 +79,8 @@ def clean_branches(bronze: DataFrame) -> DataFrame:
     cased.  Whole-row duplicates collapse; an id that still has two different
     rows fails the job.
     """
-    keyed = bronze.where(F.col("branch_id").isNotNull())
-    cleaned = keyed.select(
-        F.col("branch_id").alias("_raw_branch_id"),
-        to_int("branch_id").alias("branch_id"),
-        normalize_code("branch_code").alias("branch_code"),
-        title_case(F.trim("branch_name")).alias("branch_name"),
-        title_case(F.trim("city")).alias("city"),
-        title_case(F.trim("province")).alias("province"),
-    )
-    cleaned = cleaned.withColumn("_raw_key", F.col("_raw_branch_id"))
-    valid = _validated(cleaned, DIM_BRANCH, [("_raw_branch_id", "branch_id")], "_raw_key", "branch_code").distinct()
+    cleaned = parse_branches(bronze).withColumn("_raw_key", F.col("_raw_branch_id"))
+    valid = _validated(cleaned, DIM_BRANCH, BRANCH_RAW_PAIRS, "_raw_key", "branch_code").distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy("branch_id"))
     counted = valid.withColumn("_versions", versions)
     message = F.concat(F.lit("dim_branch: branch id "), F.col("branch_id").cast("string"),
@@ -101,10 +98,11 @@ CUSTOMER_RAW_PAIRS = [
 ]
 
 
-def parse_customers(bronze: DataFrame) -> DataFrame:
+def parse_customers(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed customer rows, every field cleaned; one output row per raw row."""
     keyed = bronze.where(F.col("customer_id").isNotNull())
     return keyed.select(
+        *keep,
         F.col("customer_id").alias("_raw_customer_id"),
         F.col("date_of_birth").alias("_raw_date_of_birth"),
         F.col("created_at").alias("_raw_created_at"),
@@ -162,11 +160,12 @@ ACCOUNT_RAW_PAIRS = [
 ]
 
 
-def parse_accounts(bronze: DataFrame) -> DataFrame:
+def parse_accounts(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed account rows, every field cleaned; one output row per raw row."""
     keyed = bronze.where(F.col("account_id").isNotNull())
     balance = to_money("current_balance")
     return keyed.select(
+        *keep,
         F.col("account_id").alias("_raw_account_id"),
         F.col("customer_id").alias("_raw_customer_id"),
         F.col("branch_id").alias("_raw_branch_id"),
@@ -215,8 +214,7 @@ TRANSACTION_RAW_PAIRS = [
 def parse_transactions(bronze: DataFrame, keep_raw: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed transaction rows, every field cleaned; one output row per raw row.
 
-    With ``keep_raw`` the raw text of parsed fields is kept in ``_raw_*`` columns.  Columns named in
-    ``keep`` are passed on as they are.
+    With ``keep_raw`` the raw text of parsed fields is kept in ``_raw_*`` columns.
     """
     keyed = bronze.where(F.col("transaction_id").isNotNull())
     raw = [F.col(src).alias(dst) for dst, src in (

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,12 +66,18 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
         return self.spark.read.parquet(self._data(version))
 
-    def publish(self, df: DataFrame, metadata: dict | None = None) -> int:
-        """Write ``df`` as the next version and commit it; on failure the current version stays."""
+    def publish(self, df: DataFrame, metadata: dict | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> int:
+        """Write ``df`` as the next version and commit it; on failure the current version stays.
+
+        ``check`` gets the written rows before they are committed and raises to reject them.
+        """
         version = self._next_version()
         path = self._data(version)
         try:
             df.write.mode("errorifexists").parquet(path)
+            if check:
+                check(self.read(version))
         except Exception:
             files.remove(self.spark, path)
             raise

@@ -77,8 +77,8 @@ class DailyMartUpdater(FactMerger):
         merged = self.merge(batch, batch_id)
         if merged is None:
             # The fact took this batch before a stop; the mart did not.
-            version = self.fact.current_version()
-            before = (self.fact.read(version - 1) if version and version > 1
+            earlier = self.fact.versions()[:-1]  # numbers of interrupted writes are not among them
+            before = (self.fact.read(earlier[-1]) if earlier
                       else self.spark.createDataFrame([], FACT_TRANSACTION.schema))
             after = self.fact.read()
             merged = (before, after, self._winners(after, batch))

@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.heavy_hitters import frequent_items
 from ledgerlake.plans import approx
 from ledgerlake.plans.warehouse_sql import SILVER_CTES
 from tests.compare import duck_rows
@@ -59,17 +58,15 @@ def test_top_merchants_bounds(spark, medium_dir):
     assert [r["rank_no"] for r in out] == list(range(1, len(out) + 1))
 
 
-def test_frequent_items_under_heavy_truncation(spark):
-    # Made-up skewed stream: item 0 holds a third of all rows, the rest spread over many items.
+def test_frequent_items_with_few_counters(spark):
+    # Made-up skewed stream: one item holds a third of all rows, the rest spread over many items.
     n = 30000
     df = spark.range(n, numPartitions=6).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") * 7919 % 5000).cast("string"))
         .alias("v"))
     exact = {r["v"]: r["count"] for r in df.groupBy("v").count().collect()}
-    est = {r["item"]: r["count_estimate"] for r in frequent_items(df, "v", capacity=50, buffer=20).collect()}
+    est = {r["item"]: r["count_estimate"] for r in approx.frequent_items(df, "v", 20, tracked=100).collect()}
     assert "hot" in est
     for item, e in est.items():
-        assert exact[item] <= e <= exact[item] + n / 51
-    for item, c in exact.items():
-        if c > n / 51:
-            assert item in est
+        assert exact[item] <= e <= exact[item] + n * 3.5 / 128
+    assert approx.frequent_items(df.where("v IS NULL"), "v", 20).collect() == []

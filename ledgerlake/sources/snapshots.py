@@ -5,7 +5,8 @@ Parquet data set.  A version becomes current only after all of its files are
 written, when a small commit file (``_commits/v00000001.json``) is created;
 readers take the highest committed version.  A failed or interrupted write
 therefore leaves the previous snapshot readable, and a retried write simply
-takes the next number.  The commit file also keeps the table's key high-water
+takes the next number.  An appended version holds the new rows only; its commit
+file names the earlier versions that it continues.  The commit file also keeps the table's key high-water
 mark, so generated keys are never reused after deletes, and the user who
 published the version.  Dropping a table commits a tombstone: readers then see
 no table, and the files stay for the retention policy to remove.
@@ -64,7 +65,11 @@ class SnapshotTable:
         version = self.current_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
-        return self.spark.read.parquet(self._data(version))
+        return self.spark.read.parquet(*map(self._data, [*self._commit(version).get("earlier", []), version]))
+
+    def latest_rows(self) -> DataFrame:
+        """The rows that the current version wrote itself: after an append, only the new ones."""
+        return self.spark.read.parquet(self._data(self.current_version()))
 
     def publish(self, df: DataFrame, metadata: dict | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> int:
@@ -77,13 +82,19 @@ class SnapshotTable:
         try:
             df.write.mode("errorifexists").parquet(path)
             if check:
-                check(self.read(version))
+                check(self.spark.read.parquet(path))
         except Exception:
             files.remove(self.spark, path)
             raise
         self._write_commit(version, metadata or {})
         return version
 
+    def append(self, df: DataFrame, metadata: dict | None = None) -> int:
+        """Commit a version that has the current rows and those of ``df``; only the latter are written."""
+        current = self.current_version()
+        earlier = [] if current is None else [*self._commit(current).get("earlier", []), current]
+        return self.publish(df, {**(metadata or {}), "earlier": earlier})
+
     def _next_version(self) -> int:
         existing = [int(n[1:]) for n in files.list_names(self.spark, self.root) if re.match(r"^v\d{8}$", n)]
         return max(existing + self.versions() + [0]) + 1

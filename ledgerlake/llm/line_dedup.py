@@ -1,88 +1,92 @@
 """Removing passages of several lines that other documents have as well.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of neighbouring lines says so.
-The cuts depend on the lines around them only, so a passage is cut alike wherever it stands, whatever
-comes before it.  Chunks are counted over the whole corpus by their bytes; the first document keeps a
-repeated chunk, the others lose it after their lines have been compared with it byte by byte.
+Every line starts a shortest passage and ends one: so many lines that they hold enough words.  These
+depend on the lines in them only, so they are the same wherever a passage stands, and together they cover
+every longer passage line by line.  Their hashes are counted over the whole corpus; the first document
+keeps a repeated passage, the others lose its lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerlake.llm.staging import free_name, stage
 
-#: Lines that a rolling hash covers.
-ROLL = 2
-#: A line of so many words is a passage of its own: a cut comes before and after it.
+#: A line of so many words is a passage of its own.
 LONG_LINE = 50
-CHUNKS = "array<struct<first: int, last: int, key: binary, body: string>>"
+PASSAGES = "array<struct<first: int, last: int, key: binary>>"
 
 
-def cut_lines(lines: list[str]) -> Iterator[tuple[int, int]]:
-    """The first and the last line of each chunk.
+def shortest_passages(sizes: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The first and last line of the shortest passages, given the number of words in each line.
 
-    A cut follows a line whose rolling hash is smaller than those of its neighbours, so chunks have two
-    lines or more, three on average, except beside long lines.
+    A passage has two lines with words or more and ``min_words`` words at least, or is one long line.
     """
-    hashes = [xxhash.xxh64_digest(line) for line in lines]
-    rolled = [xxhash.xxh64_intdigest(b"".join(hashes[max(0, i + 1 - ROLL):i + 1])) for i in range(len(lines))]
-    alone = [len(line.split()) >= LONG_LINE for line in lines]
-    start = 0
-    for i in range(len(lines)):
-        end = i + 1 == len(lines)
-        if end or alone[i] or alone[i + 1] or i > start and rolled[i - 1] > rolled[i] < rolled[i + 1]:
-            yield start, i
-            start = i + 1
+    first = words = filled = 0
+    for last, size in enumerate(sizes):
+        if size >= LONG_LINE:
+            yield last, last
+        words, filled, before = words + size, filled + (size > 0), first
+        while filled > 1 and words >= min_words:
+            yield first, last
+            words, filled, first = words - sizes[first], filled - (sizes[first] > 0), first + 1
+        if first and first == before:
+            yield first - 1, last
+
+
+def line_hashes(lines: list[str]) -> list[bytes]:
+    return [blake2b(line.encode(), digest_size=16).digest() for line in lines]
+
+
+def passage_key(hashes: list[bytes]) -> bytes:
+    """A cryptographic hash, so that equal keys mean equal lines."""
+    return blake2b(b"".join(hashes), digest_size=16).digest()
 
 
 def passages(text: str | None, min_words: int) -> list[dict]:
-    """The chunks that count as passages: several lines or one long line, with ``min_words`` words at least."""
+    """The shortest passages of a text with their keys."""
     lines = text.split("\n") if text else []
-    found = []
-    for first, last in cut_lines(lines):
-        body = "\n".join(lines[first:last + 1])
-        n = len(body.split())
-        if n >= min_words and (last > first or n >= LONG_LINE):
-            found.append({"first": first, "last": last, "key": xxhash.xxh3_128_digest(body), "body": body})
-    return found
+    found = list(shortest_passages([len(line.split()) for line in lines], min_words))
+    hashes = line_hashes(lines) if found else []
+    return [{"first": a, "last": b, "key": passage_key(hashes[a:b + 1])} for a, b in found]
 
 
 def _passages(text: Column, min_words: int) -> Column:
-    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("key", pa.binary()), ("body", pa.string())]))
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("key", pa.binary())]))
 
-    @arrow_udf(CHUNKS)
+    @arrow_udf(PASSAGES)
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([passages(t.as_py(), min_words) for t in texts], kind)
 
     return run(text)
 
 
-def remove_chunks(text: str | None, chunks: list[dict] | None) -> tuple[str | None, int]:
-    """The text without the chunks, which are compared with the lines that they name; and the lines removed."""
-    if text is None or not chunks:
+def remove_passages(text: str | None, found: list[dict] | None) -> tuple[str | None, int]:
+    """The text without the passages, whose keys are compared with the lines that they name; and the lines removed."""
+    if text is None or not found:
         return text, 0
-    lines: list[str | None] = text.split("\n")
-    for c in chunks:
-        if "\n".join(lines[c["first"]:c["last"] + 1]) == c["body"]:
-            lines[c["first"]:c["last"] + 1] = [None] * (c["last"] + 1 - c["first"])
-    return "\n".join(x for x in lines if x is not None), lines.count(None)
+    lines = text.split("\n")
+    hashes, gone = line_hashes(lines), set()
+    for p in found:
+        if passage_key(hashes[p["first"]:p["last"] + 1]) == p["key"]:
+            gone.update(range(p["first"], p["last"] + 1))
+    return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
-def _without(text: Column, chunks: Column) -> Column:
+def _without(text: Column, found: Column) -> Column:
     @arrow_udf("text string, removed_lines int")
     def run(texts: pa.Array, own: pa.Array) -> pa.Array:
-        rest = [remove_chunks(t.as_py(), c.as_py()) for t, c in zip(texts, own)]
+        rest = [remove_passages(t.as_py(), p.as_py()) for t, p in zip(texts, own)]
         return pa.StructArray.from_arrays([pa.array([t for t, _ in rest], pa.string()),
                                            pa.array([n for _, n in rest], pa.int32())], ["text", "removed_lines"])
 
-    return run(text, chunks)
+    return run(text, found)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,13 +95,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 10, doc_id: str = "
     The document with the smallest id keeps every copy of its own.  A text may become empty.  Rows with a
     NULL id or text stay as they are; rows that share the id of the keeper keep the passage as well.
     """
-    chunks = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("doc"), F.explode(_passages(F.col(text), min_words)).alias("c")).select("doc", "c.*")
-    repeated = stage(chunks.groupBy("key", "body").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other"))
-                     .where("keeper < other").drop("other"), "passages")
-    lost = chunks.select("doc", "first", "last", "key").join(repeated, "key").where("doc > keeper").groupBy("doc").agg(
-        F.collect_list(F.struct("first", "last", "body")).alias("chunks"))
+    found = stage(docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("doc"), F.explode(_passages(F.col(text), min_words)).alias("p")).select("doc", "p.*"), "passages")
+    repeated = found.groupBy("key").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other")).where(
+        "keeper < other").drop("other")
+    lost = found.join(repeated, "key").where("doc > keeper").groupBy("doc").agg(
+        F.collect_list(F.struct("first", "last", "key")).alias("passages"))
     own, new = free_name(docs, "own"), free_name(docs, "new")
-    found = docs.join(lost.select(F.col("doc").alias(own), F.col("chunks").alias(new)), F.col(doc_id) == F.col(own), "left")
-    return found.withColumn(new, _without(F.col(text), F.col(new))).withColumns(
+    marked = docs.join(lost.select(F.col("doc").alias(own), F.col("passages").alias(new)), F.col(doc_id) == F.col(own), "left")
+    return marked.withColumn(new, _without(F.col(text), F.col(new))).withColumns(
         {text: F.col(f"{new}.text"), "removed_lines": F.col(f"{new}.removed_lines")}).drop(own, new)

@@ -91,16 +91,36 @@ def test_repeated_passages_stay_in_one_document(spark):
     rows = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id int, text string, own string")
     out = {r["doc_id"]: r for r in line_dedup.drop_repeated_passages(rows).collect()}
     assert {k for k, r in out.items() if r["text"] == texts[k]} == {1, 3, 4, 6, 7}
-    assert out[2]["removed_lines"] >= 6 and out[2]["text"].endswith(lines(400))
+    assert out[2]["removed_lines"] == 12 and out[2]["text"] == lines(400)
     assert out[5]["text"] == prose(2, 10) and out[5]["own"] == "x"
 
 
-def test_chunks_cover_all_lines_and_do_not_shift():
-    lines = [prose(i, 5) for i in range(200)]
-    cuts = list(line_dedup.cut_lines(lines))
-    assert [i for a, b in cuts for i in range(a, b + 1)] == list(range(200))
-    moved = {(a - 3, b - 3) for a, b in line_dedup.cut_lines(["x", "y", "z"] + lines)}
-    assert len(moved & set(cuts)) >= len(cuts) - 3
+@pytest.mark.parametrize("n", [2, 3, 4, 5])
+def test_short_passages_go_whole_whatever_surrounds_them(spark, n):
+    passage = [prose(700 + i, 41) for i in range(n)]
+    around = lambda seed: [prose(seed + i, 9) for i in range(3)]
+    texts = {i: "\n".join(around(1000 + 10 * i) + passage + around(2000 + 10 * i)) for i in range(20)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    out = {r["doc_id"]: r for r in line_dedup.drop_repeated_passages(rows).collect()}
+    assert out[0]["text"] == texts[0]
+    for i in range(1, 20):
+        assert out[i]["text"] == "\n".join(around(1000 + 10 * i) + around(2000 + 10 * i)) and out[i]["removed_lines"] == n
+
+
+def test_shortest_passages_cover_what_all_shared_runs_cover():
+    rng = random.Random(4)
+    for _ in range(300):
+        a, b = ([rng.choice(["", "p", "q r s", "t u v w x y", "z " * 12, "long " * 50]) for _ in range(9)] for _ in range(2))
+        runs = {tuple(a[i:j]) for i in range(9) for j in range(i + 1, 10)}
+        wanted = set()
+        for i in range(9):
+            for j in range(i + 1, 10):
+                sizes = [len(x.split()) for x in b[i:j]]
+                if tuple(b[i:j]) in runs and (sum(sizes) >= 10 and sum(n > 0 for n in sizes) > 1 or sizes[0] >= 50 and j == i + 1):
+                    wanted.update(range(i, j))
+        keys = {p["key"] for p in line_dedup.passages("\n".join(a), 10)}
+        found = [p for p in line_dedup.passages("\n".join(b), 10) if p["key"] in keys]
+        assert {k for p in found for k in range(p["first"], p["last"] + 1)} == wanted
 
 
 # ---------------------------------------------------------------- pages

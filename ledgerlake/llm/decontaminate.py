@@ -1,10 +1,10 @@
 """Finding benchmark items in training documents, also when they were edited.
 
-1. *Seeds.*  The word n-grams of the test items are looked up in all documents and counted.
-   Those far more frequent than an item's typical n-gram are everyday phrases; the others
-   are its rare seeds.
-2. *Places.*  Seeds that lie at about the same distance in a document and in an item mark a
-   place to compare.  It needs as many common n-grams as every good alignment has.
+1. *Seeds.*  The pairs of neighbouring words of the test items are looked up in all documents and counted.
+2. *Places.*  An alignment that scores enough has a known number of the item's pairs, so it also has some
+   of any selection that leaves few enough out.  Each item leaves out its most frequent pairs.  Places
+   where enough of the others lie at about the same distance in a document and in the item are compared.
+   No alignment with the wanted score is missed, however often it occurs.
 3. *Alignment.*  Smith-Waterman on words scores the place: +1 for an equal word, -1 for a
    changed, added or missing one, divided by the item's length.  Verbatim copies score 1.
 
@@ -27,9 +27,11 @@ from pyspark.sql.functions import arrow_udf
 
 from ledgerlake.llm.staging import free_name
 
-SEED_WORDS = 3
-#: A seed is an everyday phrase when it occurs this many times as often as the item's median seed.
-EVERYDAY = 20
+SEED_WORDS = 2
+#: Shorter items are never looked for.
+LEAST_WORDS = 3
+#: The part of the pairs in every good alignment that a place needs among an item's less frequent pairs.
+NEEDED = 0.3
 #: Items of a block: their texts and seeds go to every task.
 BLOCK_ITEMS = 5_000
 MATCHES = "array<struct<item_id: long, score: double, first_word: int, last_word: int>>"
@@ -44,12 +46,13 @@ def words_of(text: str | None) -> list[str]:
 class Items:
     """A block of test items, prepared for the search."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], least: float):
+        self.least = least
         self.vocabulary: dict[str, int] = defaultdict(count(1).__next__)
         self.items = []
         for item_id, text in items:
             words = np.array([self.vocabulary[w] for w in words_of(text)], np.int64)
-            if len(words) >= SEED_WORDS:
+            if len(words) >= LEAST_WORDS:
                 self.items.append((item_id, words))
         self.vocabulary = dict(self.vocabulary)
         self.lengths = np.array([len(words) for _, words in self.items], np.int64)
@@ -57,11 +60,11 @@ class Items:
         self.seeds, seed = np.unique(np.concatenate([*keys, np.zeros(0, np.uint64)]), return_inverse=True)
         sizes = np.array([len(k) for k in keys], np.int64)
         self.of_item = np.split(seed, np.cumsum(sizes)[:-1]) if keys else []
-        order = np.argsort(seed, kind="stable")
-        self.owner = np.repeat(np.arange(len(keys)), sizes)[order]
-        self.place = (np.arange(len(seed)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
-        self.first = np.searchsorted(seed[order], np.arange(len(self.seeds) + 1))
-        self.rare = np.ones(len(self.seeds), bool)
+        # With `score` points of `length` an alignment has at most length - score edits, and so many pairs or more.
+        score = np.ceil(least * self.lengths).astype(np.int64)
+        self.edits = self.lengths - score
+        self.pairs = np.maximum(1, score - 1)
+        self.select({})
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seeds & np.uint64((1 << 20) - 1)] = True
 
@@ -90,40 +93,54 @@ class Items:
         same = self.seeds[seed] == keys[at]
         return at[same], seed[same]
 
-    def keep_rare(self, found: dict[int, int]) -> None:
-        """Tell everyday seeds from rare ones, given how often each occurs in all documents."""
+    def select(self, found: dict[int, int]) -> None:
+        """Choose each item's less frequent pairs, given how often each occurs in all documents."""
         frequency = np.array([found.get(i, 0) for i in range(len(self.seeds))], np.int64)
-        self.rare[:] = False
-        for own in self.of_item:
-            self.rare[own[frequency[own] <= EVERYDAY * max(1, np.median(frequency[own]))]] = True
-
-    def matches(self, text: str | None, least: float) -> list[dict]:
-        """The best alignment of every item that scores ``least`` or more in a text."""
-        words = self.encode(text)
+        self.needed = np.ceil(NEEDED * self.pairs).astype(np.int64)
+        seed, owner, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i, own in enumerate(self.of_item):
+            # A good alignment has `pairs` of them: without the rest of those, `needed` are left.
+            chosen = np.argsort(frequency[own], kind="stable")[:len(own) - int(self.pairs[i] - self.needed[i])]
+            seed.append(own[chosen])
+            owner.append(np.full(len(chosen), i))
+            place.append(chosen)
+        seeds = np.concatenate(seed)
+        order = np.argsort(seeds, kind="stable")
+        self.owner, self.place = np.concatenate(owner)[order], np.concatenate(place)[order]
+        self.first = np.searchsorted(seeds[order], np.arange(len(self.seeds) + 1))
+
+    def places(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the parts of a text that hold all their good alignments."""
         at, seed = self.hits(words)
-        if not len(at) or not self.rare[seed].any():
-            return []
         n = np.diff(self.first)[seed]
-        row = np.repeat(np.arange(len(at)), n)
+        if not n.sum():
+            return
         entry = np.repeat(self.first[seed] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        owner, shift, rare = self.owner[entry], at[row] - self.place[entry], self.rare[seed[row]]
+        owner, shift = self.owner[entry], np.repeat(at, n) - self.place[entry]
         order = np.lexsort((shift, owner))
-        owner, shift, rare = owner[order], shift[order], rare[order]
-        length = self.lengths[owner]
-        new = np.r_[True, (owner[1:] != owner[:-1]) | (shift[1:] - shift[:-1] > length[1:] // 4 + 1)]
+        owner, shift = owner[order], shift[order]
+        # Edits move the pairs of one alignment apart by their number at most.
+        last = np.arange(len(owner)) + self.needed[owner] - 1
+        inside = np.flatnonzero(last < len(owner))
+        last = last[inside]
+        near = (owner[last] == owner[inside]) & (shift[last] - shift[inside] <= self.edits[owner[inside]])
+        owner, low, high = owner[inside[near]], shift[inside[near]], shift[last[near]]
+        if not len(owner):
+            return
+        low, high = low - self.edits[owner], high + self.lengths[owner] + self.edits[owner]
+        new = np.r_[True, (owner[1:] != owner[:-1]) | (low[1:] > high[:-1])]
         starts = np.flatnonzero(new)
+        ends = np.r_[starts[1:], len(owner)] - 1
+        yield from zip(owner[starts].tolist(), np.maximum(0, low[starts]).tolist(), high[ends].tolist())
+
+    def matches(self, text: str | None) -> list[dict]:
+        """The best alignment of every item that scores enough in a text."""
+        words = self.encode(text)
         best: dict[int, dict] = {}
-        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(owner)]):
-            item_id, item = self.items[owner[a]]
-            # With this score an alignment has at most `edits` edits and so many common n-grams at least.
-            edits = (1 - least) / 2 * len(item)
-            if b - a < max(1, (1 + least) / 2 * len(item) - (SEED_WORDS - 1) * (edits + 1)) or not rare[a:b].any():
-                continue
-            slack = int(edits) + 1
-            low = max(0, int(shift[a]) - slack)
-            high = int(shift[b - 1]) + len(item) + slack
+        for i, low, high in self.places(words):
+            item_id, item = self.items[i]
             score, end = align(item, words[low:high])
-            if score >= least * len(item) and score / len(item) > best.get(item_id, {"score": 0})["score"]:
+            if score >= self.least * len(item) and score / len(item) > best.get(item_id, {"score": 0})["score"]:
                 _, back = align(item[::-1], words[low:low + end][::-1])
                 best[item_id] = {"item_id": item_id, "score": score / len(item), "first_word": low + end - back,
                                  "last_word": low + end - 1}
@@ -157,13 +174,13 @@ def _count_seeds(items: Items):
     return run
 
 
-def _matches(text: Column, items: Items, least: float) -> Column:
+def _matches(text: Column, items: Items) -> Column:
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()),
                                ("last_word", pa.int32())]))
 
     @arrow_udf(MATCHES)
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([items.matches(t.as_py(), least) for t in texts], kind)
+        return pa.array([items.matches(t.as_py()) for t in texts], kind)
 
     return run(text)
 
@@ -179,10 +196,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
     found = []
     rows = benchmark.where(F.col(item_id).isNotNull()).select(item_id, item_text).toLocalIterator()
     while block := list(islice(rows, BLOCK_ITEMS)):
-        items = Items([tuple(r) for r in block])
+        items = Items([tuple(r) for r in block], least)
         counts = docs.select(text).mapInArrow(_count_seeds(items), "seed int, n long").groupBy("seed").agg(F.sum("n"))
-        items.keep_rare(dict(map(tuple, counts.collect())))  # at most the seeds of a block
-        found.append(_matches(F.col(text), items, least))
+        items.select(dict(map(tuple, counts.collect())))  # at most the seeds of a block
+        found.append(_matches(F.col(text), items))
     if not found:
         return docs.withColumn(name, F.array().cast(MATCHES))
     return docs.withColumn(name, F.concat(*found))

@@ -199,6 +199,15 @@ def test_copies_and_edited_copies_of_test_items(spark):
     assert decontaminate.contaminated(rows, items.limit(0)).count() == 0
 
 
+def test_an_edited_copy_is_found_however_often_it_occurs(spark):
+    item = prose(50, 40)
+    edited = " ".join("changed" if i % 5 == 2 else w for i, w in enumerate(item.split()))
+    rows = spark.createDataFrame([(i, f"{prose(3000 + i, 30)} {edited} {prose(4000 + i, 30)}") for i in range(30)],
+                                 "doc_id int, text string")
+    out = decontaminate.contaminated(rows, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in out) == list(range(30)) and {r["score"] for r in out} == {0.6}
+
+
 # ---------------------------------------------------------------- mixing
 
 def test_copies_follow_the_poisson_distribution(spark):

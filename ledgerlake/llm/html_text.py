@@ -33,13 +33,18 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "section", "article",
 VOID = {"hr"}
 #: Elements that act as white space between words.
 SPACES = {"br", "td", "th", "wbr", "img", "option"}
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Classes, ids and roles that mark an element as no part of the article.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
          "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "newsletter", "signup",
          "comment", "comments", "disqus", "respond", "sidebar", "nav", "navbar", "navigation", "menu", "breadcrumb",
          "breadcrumbs", "masthead", "footer", "share", "sharing", "social", "related", "recommended", "pagination",
          "pager", "search", "complementary", "contentinfo", "skip"}
+#: Words that a marking name may have besides, as in "comment-list"; others change its meaning, as in "no-sidebar".
+PARTS = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "link",
+         "links", "list", "post", "posts", "section", "site", "slot", "text", "unit", "widget", "widgets", "wrap", "wrapper"}
 MAIN = {"article", "main"}
+#: Elements that are never hidden because of their class, id or role.
+SHOWN = MAIN | {"html", "body"}
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -52,17 +57,35 @@ _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 def _is_marked(attributes: str) -> bool:
     for groups in _MARKED.findall(attributes):
-        if not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(groups).lower())):
-            return True
+        for name in "".join(groups).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if not MARKS.isdisjoint(words) and words <= MARKS | PARTS:
+                return True
     return False
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page as (element, text, ends a block, is in a main element); tags have no text.
 
     A text belongs to the innermost block element around it, or to ``a`` inside a link.
     """
-    open_blocks: list[tuple[str, bool]] = []
+    # The element with the article: main, or the only article of a page without main.
+    names = [m.lower() for m in re.findall(r"<(article|main)\b", page, re.I)]
+    target = "main" if "main" in names else "article" if len(names) == 1 else ""
+    around: set[int] = set()
+    while True:
+        known = len(around)
+        pieces = list(_pieces(page, target, around))
+        if len(around) == known:
+            return pieces
+
+
+def _pieces(page: str, target: str, around: set[int]) -> Iterator[tuple[str, str, bool, bool]]:
+    """:func:`read_page` with the elements at the places ``around`` shown whatever their class.
+
+    Ends early, with more places in ``around``, when a ``target`` turns up in elements hidden by their class.
+    """
+    open_blocks: list[tuple[str, bool, int | None]] = []  # name, is hidden, place if hidden by its class
     hidden = main = link = 0
     for m in _PIECE.finditer(page):
         name, text = (m["name"] or "").lower(), m["text"]
@@ -77,13 +100,21 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if name in BLOCKS or name in NO_TEXT:
             if not m["end"] and name not in VOID:
                 if name not in ("div", "section") and open_blocks and open_blocks[-1][0] == "p":
-                    open_blocks.pop()  # a block closes an open paragraph
-                gone = name in NO_TEXT or _is_marked(m["rest"]) or (name == "header" and not main)
-                open_blocks.append((name, gone))
+                    _, gone, _ = open_blocks.pop()  # a block closes an open paragraph
+                    hidden -= gone
+                if name == target and hidden:
+                    places = {place for _, _, place in open_blocks if place is not None}
+                    if hidden == len(places):
+                        around.update(places)
+                        return
+                by_name = name in NO_TEXT or (name == "header" and not main)
+                by_class = not by_name and name not in SHOWN and m.start() not in around and _is_marked(m["rest"])
+                gone = by_name or by_class
+                open_blocks.append((name, gone, m.start() if by_class else None))
                 hidden, main = hidden + gone, main + (name in MAIN)
-            elif m["end"] and any(name == x for x, _ in open_blocks):
+            elif m["end"] and any(name == x for x, _, _ in open_blocks):
                 while open_blocks:
-                    x, gone = open_blocks.pop()
+                    x, gone, _ = open_blocks.pop()
                     hidden, main = hidden - gone, main - (x in MAIN)
                     if x == name:
                         break

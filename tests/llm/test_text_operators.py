@@ -142,6 +142,18 @@ def test_the_article_of_a_page(spark):
     assert html_text.main_text(plain, html_text.Weights()) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article>{}</article></body>', '<body><main class="has-sidebar">{}</main></body>',
+    '<body id="search"><article class="post comments-open">{}</article></body>', '<div class="no-sidebar">{}</div>',
+    '<div class="sidebar"><div class="related"><main>{}</main></div></div>', '<div class="menu"><article>{}</article></div>',
+    '<p class="ad">Buy this{}'])
+def test_names_around_an_article_do_not_hide_it(page):
+    article = "<h1>Boats</h1><p>They carry grain and timber to the old town.</p>"
+    hidden = '<div class="comment-list"><p>I liked it a lot, thank you for this.</p></div>'
+    assert html_text.main_text(page.format(article + hidden), html_text.Weights()) == (
+        "Boats\n\nThey carry grain and timber to the old town.")
+
+
 # ---------------------------------------------------------------- personal data
 
 def test_pseudonyms_keep_format_and_links():

@@ -3,7 +3,8 @@
 A keyed Feistel network permutes the values of a format: card numbers turn into card numbers of the
 same length, dates into dates in the same notation, addresses into addresses.  Equal values get equal
 pseudonyms everywhere, so documents stay linked; only the key leads back.  Candidates are validated
-first (a date must exist, each part of an IP address must fit a byte).
+first (a date must exist, each part of an IP address must fit a byte, phone and identity numbers must
+have a fitting prefix and length).
 """
 
 from __future__ import annotations
@@ -24,14 +25,23 @@ from ledgerlake.llm.staging import free_name
 
 ROUNDS = 8
 HEX = "0123456789abcdef"
-KINDS = ("email", "secret", "ip", "date", "card", "phone")
+KINDS = ("email", "secret", "ip", "date", "card", "identity", "phone")
+_GAP = r"[ \xa0\u202f./-]"
+#: The next digit of a number in any grouping.
+_DIGIT = rf"(?:(?:{_GAP}?\(|\){_GAP}?|{_GAP})?\d)"
+#: Digits after + and the country code; where a country has one length, digits that follow don't count.
+_ABROAD = "|".join([*(rf"{code}(?:{_GAP}?\(0\))?{_DIGIT}{{{n}}}" for code, n in ((1, 10), (33, 9), (34, 9), (44, 10))),
+                    rf"[1-9]{_DIGIT}{{7,14}}"])
 _FOUND = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<secret>(?<![A-Za-z0-9])[0-9a-f]{32,}(?![A-Za-z0-9]))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<date>(?<!\d)(?:\d{4}([-/.])\d{1,2}\5\d{1,2}|\d{1,2}([-/.])\d{1,2}\6\d{4})(?!\d))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-]))")
+    r"|(?P<identity>(?<![\w.-])(?!000|666)\d{3}([ -])(?!00)\d\d\9(?!0000)\d{4}(?![\w-]))"
+    rf"|(?P<phone>(?<![\w+])\+(?:{_ABROAD})(?!\d)"
+    rf"|(?<![\w.+-])0[1-9]({_GAP}?)\d\d(?:\11\d\d){{3}}(?![\w-]|[.,]\d)"
+    r"|(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-]))")
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 

@@ -171,6 +171,21 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.hide(text, KEY[::-1])[0] != new and pseudonyms.hide(None, KEY) == (None, {})
 
 
+@pytest.mark.parametrize("kind, number", [  # all made up for this test
+    ("phone", "+33612345678"), ("phone", "+33 (0)6 12 34 56 78"), ("phone", "+4930123456"), ("phone", "+1 212.555.0147"),
+    ("phone", "+49 30 12 34 56 7"), ("phone", "06 12 34 56 78"), ("phone", "06.12.34.56.78"), ("phone", "0612345678"),
+    ("phone", "06\u00a012\u00a034\u00a056\u00a078"), ("phone", "+1 (212) 555-0147"), ("identity", "123-45-6789")])
+def test_phone_and_identity_numbers_in_common_forms(kind, number):
+    new, counts = pseudonyms.hide(f"Call {number}, or write.", KEY)
+    assert counts == {kind: 1} and number not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, or write.")
+
+
+def test_other_numbers_stay():
+    text = "000-12-3456, 123-00-4567, +1234, 06 12 34, 1 000 000, 3.14159265 and 12 34 56 78 90"
+    assert pseudonyms.hide(text, KEY) == (text, {})
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1000])
 def test_permutations_use_every_value_once(size):
     assert sorted(pseudonyms.permute(i, size, KEY, "x") for i in range(size)) == list(range(size))

@@ -235,6 +235,14 @@ def test_an_edited_copy_is_found_however_often_it_occurs(spark):
     assert sorted(r["doc_id"] for r in out) == list(range(30)) and {r["score"] for r in out} == {0.6}
 
 
+@pytest.mark.parametrize("places", [range(2, 34, 2), [20] * 16])
+def test_copies_with_many_inserted_words_are_found(places):
+    words = prose(50, 40).split()
+    copy = [x for i, w in enumerate(words) for x in ["inserted"] * list(places).count(i) + [w]]
+    items = decontaminate.Items([(7, " ".join(words))], 0.5)
+    assert [m["score"] for m in items.matches(" ".join(copy))] == [0.6]
+
+
 # ---------------------------------------------------------------- mixing
 
 def test_copies_follow_the_poisson_distribution(spark):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.staging import stage
+from ledgerlake.llm.staging import free_name, stage
 
 SEGMENTS = 32
 SHARED_RANGES = 3
@@ -197,9 +197,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prints = stage(docs.select(F.col(doc_id).alias("doc"), fingerprint(F.col(text), words).alias("print")),
                    "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc").alias("doc"))
-    joined = connected_components(links(distinct.where("doc is not null"), max_distance), "a", "b")
-    labels = stage(distinct.join(joined, distinct["doc"] == joined["node"], "left").select(
-        "print", F.coalesce("component", "doc").alias("component")), "components")
+    # Fingerprints are linked, not ids: texts that share an id are no copies of each other.
+    joined = connected_components(links(distinct.where("doc is not null").select(
+        "print", F.col("print").alias("doc")), max_distance), "a", "b")
+    grouped = distinct.join(joined, distinct["print"] == joined["node"], "left").select(
+        "print", "doc", F.coalesce("component", "print").alias("group"))
+    labels = stage(grouped.join(grouped.groupBy("group").agg(F.min("doc").alias("component")), "group").select(
+        "print", "component"), "components")
     return prints.join(labels, "print").select(
         F.col("doc").alias(doc_id), F.col("print").alias("fingerprint"), F.col("component").alias("component_id"))
 
@@ -208,8 +212,13 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                        max_distance: int = 4) -> DataFrame:
     """The rows of ``docs`` that name their group of near duplicates: one document of each.
 
-    Rows are found by id, so rows that repeat the kept id all stay; rows without an id stay too.
+    Rows that repeat the kept id with a text of the group all stay; rows without an id stay too.
     """
     groups = near_duplicates(docs, doc_id, text, words, max_distance)
-    dropped = groups.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    own, gone = free_name(docs, "own"), free_name(docs, "gone")
+    dropped = groups.where(F.col(doc_id) != F.col("component_id")).groupBy(F.col(doc_id).alias(own)).agg(
+        F.collect_set("fingerprint").alias(gone))
+    # An id may have other texts too, so its rows are told apart by fingerprint.
+    again = fingerprint(F.when(F.col(gone).isNotNull(), F.col(text)), words)
+    return docs.join(dropped, F.col(doc_id) == F.col(own), "left").where(
+        F.col(gone).isNull() | ~F.array_contains(gone, again)).drop(own, gone)

@@ -64,6 +64,12 @@ def test_copies_empty_texts_and_repeated_rows(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 3, 8] and kept.columns == ["doc_id", "text", "lang"]
 
 
+def test_texts_that_share_an_id_are_judged_alone(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "other"))
+    rows = spark.createDataFrame([(3, text, "en"), (5, text.replace("word7 ", "new "), "en"), (5, other, "en")], SCHEMA)
+    assert {(r["doc_id"], r["text"]) for r in simhash.keep_one_per_group(rows).collect()} == {(3, text), (5, other)}
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

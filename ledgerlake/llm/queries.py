@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (decontaminate, html_text, language, line_dedup, line_rules, mixing, pseudonyms, simhash,
-                            token_files, tokens)
+from ledgerlake.llm import (bpe_trie, decontaminate, html_text, language, line_dedup, line_rules, mixing, periodic_runs,
+                            pseudonyms, simhash, token_files, tokens)
 from ledgerlake.sources.tables import read_table
 
 END_OF_DOCUMENT, CONTEXT_TOKENS = 1, 2048
@@ -87,3 +87,28 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents")).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Per document the number of runs of repeated words, the longest one, and digests of all runs and of
+    the text without the repeats."""
+    found = documents.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("found")).select(
+        "doc_id", "found.runs", "found.collapsed")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of token ids, and digests of the ids and of the text they decode to."""
+    documents, definition = read_table(spark, tables_dir, "documents"), tokenizer()
+    encoded = documents.select("doc_id", bpe_trie.encode(F.col("text"), definition).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe_trie.decode(F.col("ids"), definition), 256).alias("decoded_sha256"))

@@ -16,17 +16,22 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.tokens import REMEMBERED, _splits_at_space, by_bytes
+from ledgerlake.llm.tokens import _splits_at_space, by_bytes
 
+#: Pieces of text, and pairs of tokens, that a Python worker remembers.
+REMEMBERED = 300_000
 #: Words with more characters share too little to be worth a trie.
 TRIE_CHARS = 1000
+ROWS_AT_ONCE, PIECES_AT_ONCE = 500, 1000
 
 
 class MergeTrie:
@@ -96,72 +101,82 @@ class MergeTrie:
         parts = self._parts.get(token)
         return parts is None or (self._joint(*parts) == parts and all(map(self._arises, parts)))
 
-    def _last_token(self, tail: str, extra: int, depth: int, way: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last token of a beginning with ``depth`` characters and the number of its characters.
+    def _last_token(self, tail: str, extra: int, sizes: list[int], tokens: list[int]) -> tuple[int, int]:
+        """The last token of a beginning of a word, and how many characters it has.
 
         ``tail`` is the end of the beginning, with ``extra`` characters for the end of the word;
-        ``way`` has the answers for all shorter beginnings.  Only one token fits, so the order of
-        the search is free: usually the last token grows or a new one begins.
+        ``sizes`` and ``tokens`` have the answers for all shorter beginnings.  Only one token fits, so
+        the order of the search is free: usually the last token grows or a new one begins.
         """
-        usable, apart = self._usable, self._apart
-        likely = way[-1][1] + 1
-        for size in (likely, *range(1, likely), *range(likely + 1, min(depth, self._longest) + 1)):
+        depth, usable, apart, likely = len(sizes), self._usable, self._apart, sizes[-1] + 1
+        size = likely
+        while True:
             token = usable.get(tail[-size - extra:])
-            if token is None:
-                continue
-            if size == depth:
-                return token, size
-            pair = way[depth - size][0] * self._ids + token
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self._joint(way[depth - size][0], token) is None
-            if fits:
-                return token, size
-        raise ValueError(f"no token ends {tail!r}")
+            if token is not None:
+                if size == depth:
+                    return token, size
+                pair = tokens[depth - size] * self._ids + token
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self._joint(tokens[depth - size], token) is None
+                if fits:
+                    return token, size
+            # After the likely size come 1, 2, 3 and so on without it.
+            size = 1 if size == likely and size != 1 else size + 1
+            if size == likely:
+                size += 1
+            if size > depth or size > self._longest:
+                raise ValueError(f"no token ends {tail!r}")
 
     @staticmethod
-    def _read_off(way: list[tuple[int, int]]) -> bytes:
-        ids, depth = array("i"), len(way) - 1
+    def _read_off(sizes: list[int], tokens: list[int]) -> bytes:
+        ids, depth = array("i"), len(sizes) - 1
         while depth:
-            token, size = way[depth]
-            ids.append(token)
-            depth -= size
+            ids.append(tokens[depth])
+            depth -= sizes[depth]
         ids.reverse()
         return ids.tobytes()
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each word as 32-bit integers; words consist of the characters that stand for bytes."""
-        root, found, keep = {}, {}, self._longest + len(self._suffix)
+        root, found, keep, suffix = {}, {}, self._longest + len(self._suffix), self._suffix
         for word in words:
             if len(word) > TRIE_CHARS:
                 found[word] = self._encode_alone(word)
                 continue
             node = root
             for symbol in word[:-1]:
-                node = node.setdefault(symbol, {})
+                below = node.get(symbol)
+                if below is None:
+                    below = node[symbol] = {}
+                node = below
             # The last character is a symbol of its own, as it carries the end of the word.
-            node.setdefault(word[-1] + self._suffix, {})[""] = word
-        way, stack = [(0, 0)], [(1, "", *branch) for branch in root.items()]
+            node.setdefault(word[-1] + suffix, {})[""] = word
+        sizes, tokens, stack = [0], [0], [(1, "", *branch) for branch in root.items()]
         while stack:
             depth, tail, symbol, node = stack.pop()
-            del way[depth:]
+            del sizes[depth:], tokens[depth:]
             tail = (tail + symbol)[-keep:]
-            way.append(self._last_token(tail, len(symbol) - 1, depth, way))
+            token, size = self._last_token(tail, len(symbol) - 1, sizes, tokens)
+            sizes.append(size)
+            tokens.append(token)
             for key, below in node.items():
                 if key:
                     stack.append((depth + 1, tail, key, below))
                 else:
-                    found[below] = self._read_off(way)
+                    found[below] = self._read_off(sizes, tokens)
         if len(self._apart) > REMEMBERED:
             self._apart.clear()
         return found
 
     def _encode_alone(self, word: str) -> bytes:
-        way, keep = [(0, 0)], self._longest
-        for depth in range(1, len(word) + 1):
-            end = self._suffix if depth == len(word) else ""
-            way.append(self._last_token(word[max(0, depth - keep):depth] + end, len(end), depth, way))
-        return self._read_off(way)
+        sizes, tokens, keep = [0], [0], self._longest
+        for end in range(1, len(word) + 1):
+            suffix = self._suffix if end == len(word) else ""
+            token, size = self._last_token(word[max(0, end - keep):end] + suffix, len(suffix), sizes, tokens)
+            sizes.append(size)
+            tokens.append(token)
+        return self._read_off(sizes, tokens)
 
 
 class TextEncoder:
@@ -191,8 +206,35 @@ class TextEncoder:
                 words += [w for w, _ in self._splitter.pre_tokenize_str(plain)]
         return words
 
+    def _words_together(self, pieces: list[str]) -> list[list[str]] | None:
+        """The words of pieces without white space or added tokens, split in one go; None if that isn't possible."""
+        joined = " ".join(pieces)
+        plain = self._normalizer.normalize_str(joined) if self._normalizer else joined
+        ends = list(accumulate(len(p) + 1 for p in plain.split(" ")))
+        if len(ends) != len(pieces):
+            return None
+        words, at = [[] for _ in pieces], 0
+        for word, (start, _) in self._splitter.pre_tokenize_str(plain):
+            while start >= ends[at]:
+                at += 1
+            words[at].append(word)
+        return words
+
+    def _split(self, pieces: list[bytes]) -> Iterator[tuple[bytes, list[str | int]]]:
+        together = []
+        for piece in pieces:
+            text = piece.decode()
+            if self._at_space and text.split() == [text] and not (
+                    self._added_pattern and self._added_pattern.search(text)):
+                together.append(text)
+            else:
+                yield piece, self._words(text)
+        for i in range(0, len(together), PIECES_AT_ONCE):
+            some = together[i:i + PIECES_AT_ONCE]
+            yield from zip((t.encode() for t in some), self._words_together(some) or map(self._words, some))
+
     def _learn(self, pieces: list[bytes]) -> None:
-        split = {p: self._words(p.decode()) for p in pieces}
+        split = dict(self._split(pieces))
         ids = self._merges.encode({w for words in split.values() for w in words if isinstance(w, str)})
         for piece, words in split.items():
             self._known[piece] = b"".join([ids[w] if isinstance(w, str) else array("i", [w]).tobytes() for w in words])
@@ -206,7 +248,8 @@ class TextEncoder:
             for own in pieces:
                 yield b"".join(map(self._known.__getitem__, own))
             if len(self._known) > REMEMBERED or not self._at_space:
-                self._known.clear()
+                # Common words are in the last texts, too.
+                self._known = {p: self._known[p] for p in set().union(*pieces)} if self._at_space else {}
 
 
 @functools.cache
@@ -230,12 +273,25 @@ def encode(text: Column, definition: str) -> Column:
 
 
 @functools.cache
-def _decoder(definition: str):
+def _decoder(definition: str) -> tuple[pa.Array, Callable[[list[str]], str] | None]:
+    """The text of each token id, and the function that joins them if it isn't just a space."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return names, tokenizer.decoder.decode if tokenizer.decoder else " ".join
+    return pa.array([names.get(i) for i in range(max(names) + 1)]), tokenizer.decoder and tokenizer.decoder.decode
+
+
+def _texts(ids: pa.ListArray, definition: str) -> pa.Array:
+    names, join = _decoder(definition)
+    values, sizes = ids.flatten(), pc.fill_null(pc.list_value_length(ids), 0)
+    values = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(names))), values, None)
+    ends = np.r_[0, np.cumsum(sizes.to_numpy(zero_copy_only=False))]
+    tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(values))
+    if join:
+        return pa.array([join([t for t in own if t is not None]) for own in tokens.to_pylist()], pa.string())
+    return pc.binary_join(tokens, " ") if not tokens.values.null_count else pa.array(
+        [" ".join([t for t in own if t is not None]) for own in tokens.to_pylist()], pa.string())
 
 
 def decode(ids: Column, definition: str) -> Column:
@@ -247,8 +303,8 @@ def decode(ids: Column, definition: str) -> Column:
 
     @arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names, join = _decoder(definition)
         for lists in batches:
-            yield pa.array([join([names[i] for i in own.as_py() or () if i in names]) for own in lists], pa.string())
+            parts = [_texts(lists[i:i + ROWS_AT_ONCE], definition) for i in range(0, len(lists), ROWS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return run(ids)

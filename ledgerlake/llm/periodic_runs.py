@@ -32,7 +32,7 @@ from ledgerlake.llm.tokens import by_bytes
 
 #: The least length of a run in periods and in words.
 TIMES, LEAST_WORDS = 4, 6
-CHUNK_BYTES, COMPARED_AT_ONCE = 4 << 20, 1 << 20
+COMPARED_AT_ONCE = 1 << 18
 _LEFT_OUT = np.uint64(2 ** 64 - 1)
 _RUNS = pa.struct([("runs", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))),
                    ("collapsed", pa.string())])
@@ -143,7 +143,7 @@ def _collapse(contents: list[bytes]) -> Iterator[tuple[np.ndarray, bytes]]:
 
 def repeated_runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, bytes]]:
     """As :func:`_collapse`, for any number of texts; a NULL text has no words."""
-    for contents in by_bytes(((text or "").encode() for text in texts), CHUNK_BYTES):
+    for contents in by_bytes(((text or "").encode() for text in texts)):
         yield from _collapse(contents)
 
 
@@ -163,6 +163,6 @@ def collapse_runs(text: Column) -> Column:
             ends = pa.array(np.cumsum([0, *(len(r) for r, _ in results)]), pa.int32())
             spans = pa.StructArray.from_arrays([pa.array(c) for c in rows.T], fields=list(_RUNS[0].type.value_type))
             yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, spans),
-                                              pa.array([c.decode() for _, c in results], pa.string())], fields=list(_RUNS))
+                                              pa.array([c for _, c in results], pa.binary()).cast(pa.string())], fields=list(_RUNS))
 
     return run(text)

@@ -17,6 +17,7 @@ from ledgerlake.functions.parse import null_if_na
 from ledgerlake.schemas import BRANCHES_RAW, CUSTOMERS_RAW, ACCOUNTS_RAW, TRANSACTIONS_RAW, TableSpec
 
 _RAW = {s.name: s for s in (BRANCHES_RAW, CUSTOMERS_RAW, ACCOUNTS_RAW, TRANSACTIONS_RAW)}
+_RAW["partner_transactions_raw"] = TRANSACTIONS_RAW  # a second feed of the same form
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -81,10 +81,15 @@ def volume_by_kyc_status(fact: DataFrame, accounts: DataFrame, periods: DataFram
         F.sum("amount").cast(MONEY).alias("total_amount"))
 
 
+def delivery_day(source_file: Column) -> Column:
+    """The day in a transaction file's name; NULL without a real date there."""
+    day = F.try_to_timestamp(F.nullif(F.regexp_extract(source_file, DELIVERED_ON, 1), F.lit("")), F.lit("yyyyMMdd"))
+    return day.cast("date")
+
+
 def delivery_month(source_file: Column) -> Column:
     """The first day of the month in a transaction file's name; NULL without a real date there."""
-    day = F.try_to_timestamp(F.nullif(F.regexp_extract(source_file, DELIVERED_ON, 1), F.lit("")), F.lit("yyyyMMdd"))
-    return F.trunc(day.cast("date"), "month")
+    return F.trunc(delivery_day(source_file), "month")
 
 
 def restated_volume(versions: DataFrame, accounts: DataFrame, deliveries: DataFrame) -> DataFrame:

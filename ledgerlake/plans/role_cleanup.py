@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.privileges import expand_privilege
 from ledgerlake.plans.access import GRANT, PUBLIC, Catalog, compact, default_events, expand_log
 
-#: The fewest roles that must hold a bundle, and the fewest privileges in it.
-BUNDLE_ROLES, BUNDLE_SIZE = 3, 2
+#: A bundle has to be held by this share of the roles that hold anything, and by so many at least.
+BUNDLE_SHARE, BUNDLE_ROLES = 0.03, 3
+BUNDLE_SIZE = 2
 
 
 def implied_memberships(edges: DataFrame, roles: DataFrame, closure: DataFrame) -> DataFrame:
@@ -53,9 +56,12 @@ def ties_of_roles(grants: DataFrame, rules: DataFrame, objects: DataFrame, roles
             .unionByName(tie("default_creator", in_force, "creator_id", "schema_id")))
 
 
-def common_bundles(grants: DataFrame, roles: DataFrame, least_roles: int = BUNDLE_ROLES,
-                   least_size: int = BUNDLE_SIZE) -> DataFrame:
-    """Sets of privileges that at least ``least_roles`` roles hold together and that can't grow without losing one.
+def common_bundles(grants: DataFrame, roles: DataFrame, share: float = BUNDLE_SHARE, least_size: int = BUNDLE_SIZE
+                   ) -> DataFrame:
+    """Sets of privileges that many roles hold together and that can't grow without losing one of these roles.
+
+    Many are ``share`` of the roles that hold anything, at least :data:`BUNDLE_ROLES`.  The lower the share, the
+    more combinations there are to try; their number can grow exponentially.
 
     Returns the roles, the privileges (``privilege object_id[.column]``) and ``saved_grants``: the grants
     that a group role with these privileges would replace, less its own grants and memberships.
@@ -65,6 +71,7 @@ def common_bundles(grants: DataFrame, roles: DataFrame, least_roles: int = BUNDL
     """
     held = grants.join(roles.select(F.col("role_name").alias("grantee")), "grantee", "left_semi").select(
         "grantee", F.concat_ws(" ", "privilege_type", F.concat_ws(".", "object_id", "column_name")).alias("privilege"))
+    least_roles = max(BUNDLE_ROLES, math.ceil(share * held.select("grantee").distinct().count()))
     units = held.groupBy("privilege").agg(F.array_sort(F.collect_set("grantee")).alias("holders")).where(
         F.size("holders") >= least_roles).groupBy("holders").agg(F.array_sort(F.collect_list("privilege")).alias("privileges"))
     units = units.withColumn("unit", F.sha2(F.array_join("holders", "\n"), 256)).checkpoint()

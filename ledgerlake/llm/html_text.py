@@ -42,12 +42,17 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "spon
 #: Words that a marking name may have besides, as in "comment-list"; others change its meaning, as in "no-sidebar".
 PARTS = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "link",
          "links", "list", "post", "posts", "section", "site", "slot", "text", "unit", "widget", "widgets", "wrap", "wrapper"}
+#: Elements without an end tag end where one of their kind begins in the same list or table.
+_CELLS = {"thead", "tbody", "tfoot", "tr"}
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "tr": ({"tr"}, {"table"}), **{part: (_CELLS, {"table"}) for part in ("thead", "tbody", "tfoot")}}
 MAIN = {"article", "main"}
 #: Elements that are never hidden because of their class, id or role.
 SHOWN = MAIN | {"html", "body"}
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(?P<raw>" + "|".join(sorted(RAW)) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>"""
     r"|<[!?/][^>]*>"
@@ -64,11 +69,33 @@ def _is_marked(attributes: str) -> bool:
     return False
 
 
+def _with_plain_end(page: str) -> str:
+    """``page`` with what follows its last ``>`` as text, as no tag can end there; a comment there is left out."""
+    end = page.rfind(">") + 1
+    return page[:end] + page[end:].partition("<!--")[0].replace("<", "&lt;")
+
+
+def _ended(open_names: list[str], name: str) -> int:
+    """How many of the innermost open elements end where an element ``name`` begins, by the rules of HTML."""
+    n = 0
+    if open_names and open_names[-1] in ("p", "head"):
+        n = 1
+    kind, limit = ENDED_BY.get(name, ((), ()))
+    for i in range(n, len(open_names) if kind else 0):
+        outer = open_names[-1 - i]
+        if outer in limit:
+            break
+        if outer in kind:
+            return i + 1
+    return n
+
+
 def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page as (element, text, ends a block, is in a main element); tags have no text.
 
     A text belongs to the innermost block element around it, or to ``a`` inside a link.
     """
+    page = _with_plain_end(page)
     # The element with the article: main, or the only article of a page without main.
     names = [m.lower() for m in re.findall(r"<(article|main)\b", page, re.I)]
     target = "main" if "main" in names else "article" if len(names) == 1 else ""
@@ -99,9 +126,9 @@ def _pieces(page: str, target: str, around: set[int]) -> Iterator[tuple[str, str
             link = 0 if m["end"] else 1
         if name in BLOCKS or name in NO_TEXT:
             if not m["end"] and name not in VOID:
-                if name not in ("div", "section") and open_blocks and open_blocks[-1][0] == "p":
-                    _, gone, _ = open_blocks.pop()  # a block closes an open paragraph
-                    hidden -= gone
+                for _ in range(_ended([x for x, _, _ in open_blocks], name)):
+                    x, gone, _ = open_blocks.pop()
+                    hidden, main = hidden - gone, main - (x in MAIN)
                 if name == target and hidden:
                     places = {place for _, _, place in open_blocks if place is not None}
                     if hidden == len(places):

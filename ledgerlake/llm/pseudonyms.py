@@ -3,7 +3,7 @@
 A keyed Feistel network permutes the values of a format: card numbers turn into card numbers of the
 same length, dates into dates in the same notation, addresses into addresses.  Equal values get equal
 pseudonyms everywhere, so documents stay linked; only the key leads back.  Candidates are validated
-first (a date must exist, each part of an IP address must fit a byte, phone and identity numbers must
+first (a date must exist, a card number must have the right check digit, each part of an IP address must fit a byte, phone and identity numbers must
 have a fitting prefix and length).
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql.functions import arrow_udf
 from ledgerlake.llm.staging import free_name
 
 ROUNDS = 8
+#: The most characters that are permuted as one number.
+PART = 256
 HEX = "0123456789abcdef"
 KINDS = ("email", "secret", "ip", "date", "card", "identity", "phone")
 _GAP = r"[ \xa0\u202f./-]"
@@ -33,7 +35,7 @@ _DIGIT = rf"(?:(?:{_GAP}?\(|\){_GAP}?|{_GAP})?\d)"
 _ABROAD = "|".join([*(rf"{code}(?:{_GAP}?\(0\))?{_DIGIT}{{{n}}}" for code, n in ((1, 10), (33, 9), (34, 9), (44, 10))),
                     rf"[1-9]{_DIGIT}{{7,14}}"])
 _FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>(?<![\w.+%-])(?=[\w.+%-]*[A-Za-z0-9])[\w.+%-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<secret>(?<![A-Za-z0-9])[0-9a-f]{32,}(?![A-Za-z0-9]))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<date>(?<!\d)(?:\d{4}([-/.])\d{1,2}\5\d{1,2}|\d{1,2}([-/.])\d{1,2}\6\d{4})(?!\d))"
@@ -62,7 +64,12 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def permute_text(text: str, key: bytes, kind: str, alphabets: tuple[str, ...]) -> str:
-    """Permute the characters that belong to an alphabet, each within its own; others stay in place."""
+    """Permute the characters that belong to an alphabet, each within its own; others stay in place.
+
+    Long texts are permuted in parts, so that time grows with length alone.
+    """
+    if len(text) > PART:
+        return "".join(permute_text(text[i:i + PART], key, f"{kind}/{i}/", alphabets) for i in range(0, len(text), PART))
     own = [next((a for a in alphabets if c in a), None) for c in text]
     value, size = 0, 1
     for c, a in zip(text, own):
@@ -116,11 +123,12 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     if kind == "date":
         return _date(text, key)
     if kind == "card":
+        if luhn(re.sub(r"\D", "", text)):
+            return None
         last = max(i for i, c in enumerate(text) if c.isdigit())
         new = permute_text(text[:last], key, kind, (digits,))
-        plain, wanted = re.sub(r"\D", "", new), luhn(re.sub(r"\D", "", text))
-        # The check digit keeps valid numbers valid and others invalid.
-        return new + next(c for c in digits if luhn(plain + c) == wanted) + text[last + 1:]
+        plain = re.sub(r"\D", "", new)
+        return new + next(c for c in digits if luhn(plain + c) == 0) + text[last + 1:]
     return permute_text(text, key, kind, (digits,))
 
 

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -154,8 +155,47 @@ def test_names_around_an_article_do_not_hide_it(page):
         "Boats\n\nThey carry grain and timber to the old town.")
 
 
+@pytest.mark.parametrize("page", [  # valid pages that leave out end tags
+    "<html><head><title>x</title><meta charset=utf-8><body><article>{}</article></body></html>",
+    '<body><svg class="i"/><div>{}</div></body>',
+    '<body><p class="ad">Buy now<div>{}</div></body>',
+    '<body><ul><li class="ad">Buy now<li>{}</ul></body>',
+    '<body><dl><dt class="ad">Buy<dd>{}</dl>'])
+def test_elements_end_by_the_rules_of_html(page):
+    article = "<h1>Boats</h1><p>They carry grain and timber to the old town.<p>They return with salt."
+    assert html_text.main_text(page.format(article), html_text.Weights()) == (
+        "Boats\n\nThey carry grain and timber to the old town.\n\nThey return with salt.")
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<p class='", "<svg", "<li>", "<!-", "</"])
+def test_pages_of_broken_tags_take_little_time(part):
+    began = time.process_time()
+    html_text.main_text("<p>One two three.</p>" + part * 30_000, html_text.Weights())
+    assert time.process_time() - began < 5
+
+
 # ---------------------------------------------------------------- personal data
 
+@pytest.mark.parametrize("text", ["0123456789abcdef" * 6_000, "x" * 100_000, "a.b-" * 25_000, "ab1" * 30_000 + "@example.com",
+                                  "1 " * 50_000, "a@" * 50_000])
+def test_long_unbroken_text_takes_little_time(text):
+    began = time.process_time()
+    new, _ = pseudonyms.hide(text, KEY)
+    assert len(new) == len(text) and time.process_time() - began < 5
+
+
+def test_only_valid_card_numbers_change():
+    text = "ISBN 9780306406157 and order 4111 1111 1111 1112"  # both made up, with wrong check digits for a card
+    assert pseudonyms.hide(text, KEY) == (text, {})
+
+
+def test_hiding_keeps_other_columns_and_takes_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "ann@example.com", "kept"), (2, None, None)], "id int, text string, hidden string")
+    rows = pseudonyms.hide_personal_data(docs, KEY).orderBy("id").collect()
+    assert [(r["hidden"], r["n_email"]) for r in rows] == [("kept", 1), (None, 0)] and "ann" not in rows[0]["text"]
+    assert pseudonyms.hide_personal_data(docs.where("false"), KEY).count() == 0
+
+
 def test_pseudonyms_keep_format_and_links():
     # All values are made up for this test.
     text = ("Mail ann.lee@example.com or +1 (212) 555-0147, card 4111 1111 1111 1111, from 10.20.30.40 on 2024-02-29 "

@@ -6,7 +6,8 @@
    where enough of the others lie at about the same distance in a document and in the item are compared.
    No alignment with the wanted score is missed, however often it occurs.
 3. *Alignment.*  Smith-Waterman on words scores the place: +1 for an equal word, -1 for a
-   changed, added or missing one, divided by the item's length.  Verbatim copies score 1.
+   changed, added or missing one, divided by the item's length.  Verbatim copies score 1.  Short items
+   need a higher score than long ones, up to a verbatim copy.
 
 Test items are handled in blocks of bounded size, each against all documents.  Tasks send
 back counts and matches; texts are never shuffled.
@@ -30,6 +31,8 @@ from ledgerlake.llm.staging import free_name
 SEED_WORDS = 2
 #: Shorter items are never looked for.
 LEAST_WORDS = 3
+#: A match scores this much at least, or all of a shorter item: sentences often share a few words in a row.
+LEAST_SCORE = 7
 #: The part of the pairs in every good alignment that a place needs among an item's less frequent pairs.
 NEEDED = 0.3
 #: Items of a block: their texts and seeds go to every task.
@@ -47,7 +50,6 @@ class Items:
     """A block of test items, prepared for the search."""
 
     def __init__(self, items: list[tuple[int, str | None]], least: float):
-        self.least = least
         self.vocabulary: dict[str, int] = defaultdict(count(1).__next__)
         self.items = []
         for item_id, text in items:
@@ -61,9 +63,9 @@ class Items:
         sizes = np.array([len(k) for k in keys], np.int64)
         self.of_item = np.split(seed, np.cumsum(sizes)[:-1]) if keys else []
         # With `score` points of `length` an alignment has at most length - score edits, and so many pairs or more.
-        score = np.ceil(least * self.lengths).astype(np.int64)
-        self.edits = self.lengths - score
-        self.pairs = np.maximum(1, score - 1)
+        self.score = np.maximum(np.ceil(least * self.lengths).astype(np.int64), np.minimum(self.lengths, LEAST_SCORE))
+        self.edits = self.lengths - self.score
+        self.pairs = np.maximum(1, self.score - 1)
         self.select({})
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seeds & np.uint64((1 << 20) - 1)] = True
@@ -140,7 +142,7 @@ class Items:
         for i, low, high in self.places(words):
             item_id, item = self.items[i]
             score, end = align(item, words[low:high])
-            if score >= self.least * len(item) and score / len(item) > best.get(item_id, {"score": 0})["score"]:
+            if score >= self.score[i] and score / len(item) > best.get(item_id, {"score": 0})["score"]:
                 _, back = align(item[::-1], words[low:low + end][::-1])
                 best[item_id] = {"item_id": item_id, "score": score / len(item), "first_word": low + end - back,
                                  "last_word": low + end - 1}

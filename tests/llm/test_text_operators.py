@@ -319,3 +319,11 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     for name, step in corpus_pipeline.STAGES[:-1]:
         assert step(spark, docs, small_dir).columns == docs.columns, name
     assert corpus_pipeline.run(spark, small_dir).count() > 100
+
+
+def test_short_items_need_more_than_a_common_phrase(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Kathmandu is the capital of Nepal."), (2, "Quiz: what is the capital of France? Paris.")],
+                                 "doc_id long, text string")
+    assert [r["doc_id"] for r in decontaminate.contaminated(docs, items).collect()] == [2]
+    assert [r["doc_id"] for r in decontaminate.without_benchmark(docs, items).collect()] == [1]

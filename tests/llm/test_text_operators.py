@@ -119,9 +119,35 @@ def test_shortest_passages_cover_what_all_shared_runs_cover():
                 sizes = [len(x.split()) for x in b[i:j]]
                 if tuple(b[i:j]) in runs and (sum(sizes) >= 10 and sum(n > 0 for n in sizes) > 1 or sizes[0] >= 50 and j == i + 1):
                     wanted.update(range(i, j))
-        keys = {p["key"] for p in line_dedup.passages("\n".join(a), 10)}
-        found = [p for p in line_dedup.passages("\n".join(b), 10) if p["key"] in keys]
-        assert {k for p in found for k in range(p["first"], p["last"] + 1)} == wanted
+        keys = {key for _, _, key in line_dedup.passages("\n".join(a), 10)}
+        found = [(i, j) for i, j, key in line_dedup.passages("\n".join(b), 10) if key in keys]
+        assert {k for i, j in found for k in range(i, j + 1)} == wanted
+
+
+def test_chunks_of_equal_hash_but_different_text_both_stay(monkeypatch):
+    monkeypatch.setattr(line_dedup.RollingHash, "key", lambda self, first, last: 7)
+    pairs = [prose(40 + i, 12) + "\n" + prose(50 + i, 12) for i in range(2)]
+    assert line_dedup.chunks(pairs[1], {7: (1, False)}, 10) == [{"first": 0, "last": 1, "key": 7, "body": None}]
+    assert line_dedup.remove_chunks(pairs[1], [{"first": 0, "last": 1, "body": pairs[0]}]) == (pairs[1], 0)
+    assert line_dedup.remove_chunks(pairs[0], [{"first": 0, "last": 1, "body": pairs[0]}]) == ("", 2)
+
+
+def test_edited_copies_lose_every_line_that_they_share(spark):
+    """Each copy of a long text has another line changed, so that every pair of copies shares other stretches."""
+    lines = [prose(3000 + i, 11) for i in range(60)]
+    texts = {0: lines} | {i: lines[:5 * i] + [prose(4000 + i, 11)] + lines[5 * i + 1:] for i in range(1, 11)}
+    rows = spark.createDataFrame([(i, "\n".join(t), 1, 2) for i, t in texts.items()], "doc_id int, text string, own int, New int")
+    out = {r["doc_id"]: r for r in line_dedup.drop_repeated_passages(rows).collect()}
+    assert out[0]["text"] == "\n".join(lines)
+    assert all(out[i]["text"] == prose(4000 + i, 11) and out[i]["New"] == 2 for i in range(1, 11))
+
+
+def test_repeated_rows_and_empty_tables_of_passages(spark):
+    text = prose(60, 12) + "\n" + prose(61, 12)
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (2, text), (None, text), (3, None)], "doc_id int, text string")
+    out = sorted(((r["doc_id"] or 0, r["text"]) for r in line_dedup.drop_repeated_passages(rows).collect()), key=str)
+    assert out == sorted([(0, text), (1, text), (1, text), (2, ""), (2, ""), (3, None)], key=str)
+    assert line_dedup.drop_repeated_passages(rows.limit(0)).collect() == []
 
 
 # ---------------------------------------------------------------- pages

@@ -1,9 +1,9 @@
-"""Keep the silver fact and the daily mart current as raw transactions stream in.
+"""Keep the silver fact, the daily mart and bursts of activity current as raw transactions stream in.
 
 Each micro-batch is merged into the stored fact by the same rule as the batch
 build (per id, the greatest version), so corrections replace older versions,
 late rows still count, and the end state equals the batch build.  The daily
-mart is updated for the days the batch touches.  ``foreachBatch`` may replay a
+mart is updated for the days the batch touches, bursts for its accounts.  ``foreachBatch`` may replay a
 batch after a restart; the batch id stored with each published snapshot makes
 every batch apply once.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans import incremental, silver
+from ledgerlake.plans.bursts import activity_bursts, update_bursts
 from ledgerlake.plans.gold import daily_transaction_summary
 from ledgerlake.schemas import DAILY_TRANSACTION_SUMMARY, FACT_TRANSACTION, TRANSACTIONS_RAW
 from ledgerlake.sources.snapshots import SnapshotTable
@@ -50,6 +51,17 @@ class FactMerger:
         after = self.fact.read()
         return before, after, self._winners(after, batch)
 
+    def merge_or_resume(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """As ``merge``; for a batch that the fact took before a stop, the same three tables again."""
+        merged = self.merge(batch, batch_id)
+        if merged is None:
+            earlier = self.fact.versions()[:-1]  # numbers of interrupted writes are not among them
+            before = (self.fact.read(earlier[-1]) if earlier
+                      else self.spark.createDataFrame([], FACT_TRANSACTION.schema))
+            after = self.fact.read()
+            merged = (before, after, self._winners(after, batch))
+        return merged
+
     @staticmethod
     def _winners(after: DataFrame, batch: DataFrame) -> DataFrame:
         from ledgerlake.functions.parse import to_int
@@ -74,15 +86,7 @@ class DailyMartUpdater(FactMerger):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if _applied(self.mart) >= batch_id:
             return
-        merged = self.merge(batch, batch_id)
-        if merged is None:
-            # The fact took this batch before a stop; the mart did not.
-            earlier = self.fact.versions()[:-1]  # numbers of interrupted writes are not among them
-            before = (self.fact.read(earlier[-1]) if earlier
-                      else self.spark.createDataFrame([], FACT_TRANSACTION.schema))
-            after = self.fact.read()
-            merged = (before, after, self._winners(after, batch))
-        before, after, winners = merged
+        before, after, winners = self.merge_or_resume(batch, batch_id)
         if self.mart.exists():
             mart = self.mart.read()
         else:
@@ -92,6 +96,25 @@ class DailyMartUpdater(FactMerger):
         self.mart.publish(updated, {"batch_id": batch_id})
 
 
+class BurstReporter(FactMerger):
+    """``foreachBatch`` handler that merges a batch into the fact and reports the bursts of the accounts it touches.
+
+    Spark's session windows would drop rows behind the watermark and can't take back a corrected row, so
+    runs are found in the merged fact.
+    """
+
+    def __init__(self, spark: SparkSession, fact_root: str, bursts_root: str, accounts: DataFrame):
+        super().__init__(spark, fact_root, accounts)
+        self.bursts = SnapshotTable(spark, bursts_root)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if _applied(self.bursts) >= batch_id:
+            return
+        before, after, winners = self.merge_or_resume(batch, batch_id)
+        stored = self.bursts.read() if self.bursts.exists() else activity_bursts(before)
+        self.bursts.publish(update_bursts(stored, before, after, winners), {"batch_id": batch_id})
+
+
 def start_fact_stream(spark: SparkSession, pattern: str, fact_root: str, accounts: DataFrame,
                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Merge raw transaction files landing at ``pattern`` into the fact snapshot table at ``fact_root``."""
@@ -107,6 +130,13 @@ def start_daily_mart_stream(spark: SparkSession, pattern: str, fact_root: str, m
     return _start(feed_stream(spark, pattern, TRANSACTIONS_RAW), handler, checkpoint_dir, available_now)
 
 
+def start_burst_stream(spark: SparkSession, pattern: str, fact_root: str, bursts_root: str, accounts: DataFrame,
+                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Report bursts of activity from raw transaction files landing at ``pattern``."""
+    handler = BurstReporter(spark, fact_root, bursts_root, accounts)
+    return _start(feed_stream(spark, pattern, TRANSACTIONS_RAW), handler, checkpoint_dir, available_now)
+
+
 def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

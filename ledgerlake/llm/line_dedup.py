@@ -141,13 +141,16 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 10, paragraph_words
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).alias("doc"), F.col(text).alias("body"))
     found = stage(texts.select("doc", F.explode(_keys(F.col("body"), min_words, paragraph_words)).alias("key")), "passages")
-    shared = found.groupBy("key").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other"),
-                                      F.bit_xor(F.xxhash64("doc")).alias("readers")).where("keeper < other").drop("other")
+    # Both tables of keys are written before they are joined: Spark splits a join's busy keys only if nothing but
+    # the exchange stands between a table and the join.
+    shared = stage(found.groupBy("key").agg(
+        F.min("doc").alias("keeper"), F.max("doc").alias("other"), F.bit_xor(F.xxhash64("doc")).alias("readers")).where(
+        "keeper < other").drop("other"), "shared")
     by_doc = found.join(shared, "key").groupBy("doc").agg(
         F.collect_set(F.struct("key", "readers", (F.col("doc") == F.col("keeper")).alias("own"))).alias("shared"))
     own_chunks = _chunks(F.col("body"), F.col("shared"), min_words, paragraph_words)
     repeated = stage(texts.join(by_doc, "doc").select("doc", F.explode(own_chunks).alias("c")).select("doc", "c.*"), "chunks")
-    kept = repeated.where("body IS NOT NULL").groupBy("key").agg(F.min("body").alias("body"))
+    kept = stage(repeated.where("body IS NOT NULL").groupBy("key").agg(F.min("body").alias("body")), "kept")
     lost = repeated.where("body IS NULL").drop("body").join(kept, "key").groupBy("doc").agg(
         F.collect_list(F.struct("first", "last", "body")).alias("chunks"))
     own, new = free_name(docs, "own"), free_name(docs, "new")

@@ -1,4 +1,4 @@
-"""Reports for finance: daily balances, volume with every subtotal, and payments matched with a partner's."""
+"""Reports for finance: daily balances, volume with every subtotal, median amounts, and payments matched with a partner's."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.vocab import UNKNOWN
 from ledgerlake.operators.pairing import closest_pairs
+from ledgerlake.operators.selection import exact_medians
 from ledgerlake.plans.gold import valid_transactions
 from ledgerlake.plans.silver import clean_accounts, clean_transactions, silver_tables
 from ledgerlake.session import shared_dir
@@ -84,6 +85,27 @@ def volume_at_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_levels(s["fact_transaction"], s["dim_account"], s["dim_branch"])
 
 
+# ---------------------------------------------------------------- typical amounts
+
+def median_amounts(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Exact median of the valid amounts per branch and month; currencies together, as in the marts.
+
+    Transactions without a date form a month of their own, NULL.
+    """
+    branches = accounts.where(F.col("branch_id").isNotNull()).select("account_id", "branch_id")
+    cents = valid_transactions(fact).join(branches, "account_id").select(
+        "branch_id", F.trunc("transaction_date", "month").alias("month"), (F.col("amount") * 100).cast("long").alias("cents"))
+    median = F.col("median_sum").cast("decimal(19,0)") * F.lit("0.005").cast("decimal(4,3)")
+    return exact_medians(cents, ["branch_id", "month"], "cents").select(
+        "branch_id", "month", F.col("rows").alias("transactions"), median.cast("decimal(19,3)").alias("median_amount"))
+
+
+def exact_amount_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact median amount of every branch and month."""
+    s = silver_tables(spark, tables_dir, look_up_accounts=False)
+    return median_amounts(s["fact_transaction"], s["dim_account"])
+
+
 # ---------------------------------------------------------------- partner payments
 
 def match_payments(partner: DataFrame, own: DataFrame, hours: int = PARTNER_HOURS) -> DataFrame:

@@ -26,6 +26,18 @@ SELECT CASE WHEN grouping(branch_id) = 0 THEN 'branch' WHEN grouping(province) =
   count(*) AS transactions, sum(amount)::DECIMAL(28,2) AS total_amount, count(DISTINCT customer_id) AS customers
 FROM located GROUP BY GROUPING SETS ({_SETS}) HAVING count(*) > 0"""
 
+EXACT_AMOUNT_MEDIANS_SQL = SILVER_CTES + """
+, located AS (
+  SELECT a.branch_id, date_trunc('month', t.transaction_date)::DATE AS month, t.amount
+  FROM t_valid t JOIN a_clean a ON a.account_id = t.account_id WHERE a.branch_id IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY branch_id, month ORDER BY amount) AS place,
+    count(*) OVER (PARTITION BY branch_id, month) AS transactions
+  FROM located
+)
+SELECT branch_id, month, transactions, ((min(amount) + max(amount)) * 0.5)::DECIMAL(19,3) AS median_amount
+FROM placed WHERE place IN ((transactions + 1) // 2, (transactions + 2) // 2) GROUP BY branch_id, month, transactions"""
+
 _PARTNER_CTE = (TRANSACTION_CLEAN_CTE.replace("transactions_raw", "partner_transactions_raw").replace("t_parsed", "p_parsed")
                 .replace("t_latest", "p_latest").replace("t_clean", "p_clean").replace("t_valid", "p_valid"))
 

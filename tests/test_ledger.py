@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from ledgerlake.operators.pairing import closest_pairs
+from ledgerlake.operators.selection import exact_medians
 from ledgerlake.plans import ledger, ledger_sql
 from tests.compare import assert_matches_sql, duck_rows
 
@@ -29,6 +30,22 @@ def test_volume_matches_sql(spark, medium_dir):
     assert_matches_sql(ledger.volume_at_all_levels(spark, medium_dir), ledger_sql.VOLUME_AT_ALL_LEVELS_SQL, medium_dir)
 
 
+def test_medians_match_sql(spark, medium_dir):
+    assert_matches_sql(ledger.exact_amount_medians(spark, medium_dir), ledger_sql.EXACT_AMOUNT_MEDIANS_SQL, medium_dir)
+
+
+def test_medians_of_odd_values(spark):
+    """Negative, equal, very large and missing values, one group with most of them."""
+    pick = random.Random(8)
+    values = [-(1 << 62), -70_000, -1, 0, 1, 5, 5, 32_768, 1 << 40, (1 << 62) - 1, None]
+    rows = [(pick.choice(["a", "a", "a", "b", None]), pick.choice(values)) for _ in range(200)] + [("one", 7), ("none", None)]
+    got = {r["Value"]: (r["rows"], r["median_sum"])
+           for r in exact_medians(spark.createDataFrame(rows, "Value string, v long"), ["Value"], "v").collect()}
+    groups = {k: sorted(v for g, v in rows if g == k and v is not None) for k in {"a", "b", None, "one"}}
+    assert got == {k: (len(v), v[(len(v) - 1) // 2] + v[len(v) // 2]) for k, v in groups.items()}
+    assert exact_medians(spark.createDataFrame([], "k int, v long"), ["k"], "v").collect() == []
+
+
 def test_payments_pair_as_if_taken_one_by_one(spark, medium_dir):
     _, candidates = duck_rows(ledger_sql.PAYMENT_CANDIDATES_SQL, medium_dir)
     expected = taken_in_order((own, partner) for partner, own in candidates if own is not None)

@@ -22,7 +22,7 @@ from ledgerlake.plans.silver import (
 from ledgerlake.schemas import DIM_ACCOUNT, DIM_BRANCH, DIM_CUSTOMER, FACT_TRANSACTION, FEEDS, TableSpec
 from ledgerlake.sources.tables import read_bronze
 
-SECONDS_PER_DAY = 86400
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 # Business time of each feed, as the calendar day it reports on.
 _BUSINESS_DAY = {
@@ -132,13 +132,13 @@ def dedup_losers(bronze_transactions: DataFrame) -> DataFrame:
 def late_arrivals(bronze_transactions: DataFrame) -> DataFrame:
     """Per delivered file: keyed rows, rows created more than a day after they happened, worst delay."""
     keyed = bronze_transactions.where(F.col("transaction_id").isNotNull())
-    delay = F.timestamp_diff("SECOND", to_timestamp("transaction_date"), to_timestamp("created_at"))
+    delay = F.timestamp_diff("MICROSECOND", to_timestamp("transaction_date"), to_timestamp("created_at"))
     rows = keyed.select("source_file", delay.alias("_delay"))
-    late = F.col("_delay") > F.lit(SECONDS_PER_DAY)
+    late = F.col("_delay") > F.lit(MICROSECONDS_PER_DAY)
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
-        F.max(F.when(late, F.floor(F.col("_delay") / F.lit(SECONDS_PER_DAY)))).cast("int").alias("max_delay_days"),
+        F.max(F.when(late, F.floor(F.col("_delay") / F.lit(MICROSECONDS_PER_DAY)))).cast("int").alias("max_delay_days"),
     )
 
 
@@ -175,11 +175,14 @@ def _violations_of(spec: TableSpec, output: DataFrame, raw_money: dict[str, str]
 
 
 def _null_keys(spec: TableSpec, bronze: DataFrame, raw_key: str) -> DataFrame:
-    """Keyed raw rows whose id does not parse, so their output key would be NULL."""
-    return bronze.where(F.col(raw_key).isNotNull() & to_int(raw_key).isNull()).select(
-        F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("key_value"),
-        F.lit(spec.key[0]).alias("column_name"), F.lit("not_null").alias("rule"),
-        F.col(raw_key).alias("detail")).distinct()
+    """One row if ids of keyed raw rows don't parse, so that output keys would be NULL, with the first such id.
+
+    ``malformed_values`` lists them all.
+    """
+    return bronze.where(F.col(raw_key).isNotNull() & to_int(raw_key).isNull()).groupBy(
+        F.lit(spec.name).alias("table_name")).agg(F.min(raw_key).alias("detail")).select(
+        "table_name", F.lit(None).cast("string").alias("key_value"), F.lit(spec.key[0]).alias("column_name"),
+        F.lit("not_null").alias("rule"), "detail")
 
 
 def constraint_breaches(branches: DataFrame, customers: DataFrame, accounts: DataFrame,

@@ -83,12 +83,12 @@ WHERE l.rn > 1"""
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH r AS (
-  SELECT source_file, date_diff('second', {as_timestamp(bronze('transaction_date'))},
-                                {as_timestamp(bronze('created_at'))}) AS delay
+  SELECT source_file, date_diff('microsecond', {as_timestamp(bronze('transaction_date'))},
+                                     {as_timestamp(bronze('created_at'))}) AS delay
   FROM transactions_raw WHERE {bronze('transaction_id')} IS NOT NULL
 )
-SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE delay > 86400) AS late_rows,
-       max(CASE WHEN delay > 86400 THEN floor(delay / 86400) END)::INTEGER AS max_delay_days
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE delay > 86400000000) AS late_rows,
+       max(CASE WHEN delay > 86400000000 THEN floor(delay / 86400000000) END)::INTEGER AS max_delay_days
 FROM r GROUP BY source_file"""
 
 _PARSERS = {

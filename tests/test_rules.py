@@ -11,7 +11,7 @@ from ledgerlake.functions.parse import null_if_na, to_date, to_int, to_money, to
 from ledgerlake.functions.text import is_valid_email, standardize, title_case, default_if_blank
 from ledgerlake.functions.vocab import ACCOUNT_TYPE
 from ledgerlake.plans import gold, silver
-from ledgerlake.plans.feed_reports import constraint_breaches
+from ledgerlake.plans.feed_reports import constraint_breaches, late_arrivals
 from tests.rows import feed, golden
 
 
@@ -26,7 +26,9 @@ def test_title_case(spark):
 
 
 def test_blank_name_default(spark):
-    expr = lambda c: default_if_blank(title_case(F.trim(c)), "Unknown Customer")
+    def expr(c):
+        return default_if_blank(title_case(F.trim(c)), "Unknown Customer")
+
     assert one(spark, expr, [None, "", "   "]) == ["Unknown Customer"] * 3
 
 
@@ -158,7 +160,7 @@ def test_malformed_kept_or_losing_value_fails(spark):
 def test_constraint_report_names_every_breach(spark):
     branches = feed(spark, "branches", "branch_id,branch_code,branch_name\n1,a,north\n01,a,south\n2,"
                     + "x" * 21 + ",east\n")
-    customers = feed(spark, "customers", "customer_id,full_name\n5,ann\nabc,bob\n")
+    customers = feed(spark, "customers", "customer_id,full_name\n5,ann\nxyz,eve\nabc,bob\nabc,joe\n")
     accounts = feed(spark, "accounts", "account_id,current_balance\n9,12345678901234567.00\n")
     transactions = feed(spark, "transactions", "transaction_id,account_id,amount\n3,9,1.00\n")
     rows = {(r["table_name"], r["key_value"], r["column_name"], r["rule"], r["detail"])
@@ -169,3 +171,9 @@ def test_constraint_report_names_every_breach(spark):
         ("dim_customer", None, "customer_id", "not_null", "abc"),
         ("dim_account", "9", "current_balance", "out_of_range", "12345678901234567.00"),
     }
+
+
+def test_a_fraction_over_a_day_is_late(spark):
+    rows = feed(spark, "transactions", "transaction_id,transaction_date,created_at\n"
+                "1,2024-01-01 00:00:00,2024-01-02 00:00:00\n2,2024-01-01 00:00:00,2024-01-02 00:00:00.5\n")
+    assert [tuple(r) for r in late_arrivals(rows).collect()] == [("test.csv", 2, 1, 1)]

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.privileges import COLUMN_PRIVILEGES, kind_privileges
-from ledgerlake.plans.access import EVENT, GRANT, PUBLIC, TUPLE, Catalog, compact, default_events, expand_log
+from ledgerlake.plans.access import GRANT, RIGHT, TUPLE, Catalog, Grants, check_links, default_events, expand_log
+from ledgerlake.session import shared_dir
 
 ASKED = ["role_name", "object_id", "column_name", "privilege_type"]
 
@@ -70,8 +71,7 @@ def missing_grants(checked: DataFrame, objects: DataFrame) -> DataFrame:
         F.sum("n").alias("requests"), F.sum(F.when(F.col("_size") == 1, F.col("n")).otherwise(0)).alias("sufficient"))
 
 
-def grant_usage(checked: DataFrame, grants: DataFrame, objects: DataFrame, closure: DataFrame, roles: DataFrame
-                ) -> DataFrame:
+def grant_usage(checked: DataFrame, grants: Grants, objects: DataFrame, grantees: DataFrame) -> DataFrame:
     """Every grant in force with the allowed requests it served and the roles that made them.
 
     What superusers do, and owners on what they own, needs no grant.
@@ -89,17 +89,18 @@ def grant_usage(checked: DataFrame, grants: DataFrame, objects: DataFrame, closu
     owned = objects.select("object_id", F.col("owner_id").alias("role_id"))
     needed = needed.join(owned, ["object_id", "role_id"], "left_anti")
 
-    names = roles.select("role_id", F.col("role_name").alias("grantee"))
-    groups = closure.where("inherited").select(F.col("member_id").alias("_member"), F.col("group_id").alias("role_id"))
-    grantees = names.unionByName(names.select("role_id", F.lit(PUBLIC).alias("grantee"))).unionByName(
-        groups.join(names, "role_id").select(F.col("_member").alias("role_id"), "grantee")).distinct()
-    served = needed.join(grantees, "role_id").join(grants.select(*TUPLE), ["grantee", "object_id", "privilege_type"]).where(
-        column.isNull() | (column == F.col("_column")))
+    usable = needed.join(grantees, "role_id")
+    # Rights that nobody used, nearly all of them, are listed without being compared with the requests.
+    rights = usable.select(*RIGHT).unionByName(grants.touched()).distinct().checkpoint()
+    looked_up = grants.on(rights).select(*TUPLE).checkpoint()
+    served = usable.join(looked_up, RIGHT).where(column.isNull() | (column == F.col("_column")))
     # One grant may give a request two of its rights; it counts once.
     used = served.groupBy(*TUPLE, "role_name", "asked").agg(F.max("n").alias("n")).groupBy(*TUPLE, "role_name").agg(
         F.sum("n").alias("n")).groupBy(*TUPLE).agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("roles"))
-    unused = grants.select(*TUPLE, F.lit(0).cast("bigint").alias("requests"), F.lit(0).cast("bigint").alias("roles"))
-    return unused.unionByName(used).groupBy(*TUPLE).agg(F.max("requests").alias("requests"), F.max("roles").alias("roles"))
+    none = {name: F.lit(0).cast("bigint") for name in ("requests", "roles")}
+    counted = looked_up.withColumns(none).unionByName(used).groupBy(*TUPLE).agg(
+        F.max("requests").alias("requests"), F.max("roles").alias("roles"))
+    return counted.unionByName(grants.besides(rights).select(*TUPLE).withColumns(none))
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -119,5 +120,7 @@ def access_remediation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grant_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many allowed requests each grant in force has served."""
     c = Catalog(spark, tables_dir)
-    grants = compact(expand_log(c.log, c.objects, deciding=True).unionByName(default_events(c.rules, c.objects, c.roles)))
-    return grant_usage(c.check(count_asked(c.requests())), grants, c.objects, c.closure(), c.roles)
+    shared_dir(spark)
+    grantees = c.grantees().checkpoint()
+    checked = check_links(count_asked(c.requests()), c.effective_grants(), grantees, c.roles, c.objects).checkpoint()
+    return grant_usage(checked, c.issued_grants(), c.objects, grantees)

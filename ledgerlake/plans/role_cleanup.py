@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.privileges import expand_privilege
-from ledgerlake.plans.access import GRANT, PUBLIC, Catalog, compact, default_events, expand_log
+from ledgerlake.plans.access import GRANT, PUBLIC, Catalog
 
 #: A bundle has to be held by this share of the roles that hold anything, and by so many at least.
 BUNDLE_SHARE, BUNDLE_ROLES = 0.03, 3
@@ -95,11 +95,6 @@ def common_bundles(grants: DataFrame, roles: DataFrame, share: float = BUNDLE_SH
 
 # ---------------------------------------------------------------- jobs over a data folder
 
-def _grants(c: Catalog) -> DataFrame:
-    """Grants in force from the log and default rules, without the built-in rights of PUBLIC."""
-    return compact(expand_log(c.log, c.objects, deciding=True).unionByName(default_events(c.rules, c.objects, c.roles)))
-
-
 def redundant_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Memberships that others already imply, with the names of both roles."""
     c = Catalog(spark, tables_dir)
@@ -113,10 +108,10 @@ def redundant_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def role_offboarding_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything that ties each role to the catalog and stands in the way of dropping it."""
     c = Catalog(spark, tables_dir)
-    return ties_of_roles(_grants(c), c.rules, c.objects, c.roles)
+    return ties_of_roles(c.issued_grants().all(), c.rules, c.objects, c.roles)
 
 
 def role_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group roles worth creating, as privileges that several roles hold together."""
     c = Catalog(spark, tables_dir)
-    return common_bundles(_grants(c).where(F.col("grantee") != PUBLIC), c.roles)
+    return common_bundles(c.issued_grants().all().where(F.col("grantee") != PUBLIC), c.roles)

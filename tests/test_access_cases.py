@@ -134,3 +134,37 @@ def test_closure_with_a_cycle(catalog):
 def test_acl_items(catalog):
     items = {r["acl_item"] for r in A.acl_items(catalog.current_grants()).where("object_id = 500").collect()}
     assert "writer=ar/admin" in items and "reader=r/admin" in items
+
+
+def test_reviews_look_up_only_what_is_asked(spark, catalog):
+    # Made-up catalog: one request, and schema-wide grants to 200 names on a schema with 200 tables.
+    c = A.Catalog.__new__(A.Catalog)
+    c.spark, c.roles, c.edges, c.rules = spark, catalog.roles, catalog.edges, catalog.rules
+    c.objects = catalog.objects.unionByName(spark.createDataFrame(
+        [(1000 + i, "table", 110, f"t{i}", 1, 3) for i in range(200)], OBJECTS))
+    c.log = catalog.log.unionByName(spark.createDataFrame(
+        [(100 + i, "GRANT", "admin", f"name{i}" if i else "reader", 110, "TABLES", None, "ALL") for i in range(200)], LOG))
+    asked = c.check(spark.createDataFrame([(1, "reader", 1007, None, "SELECT")], REQUESTS))
+    assert asked.select("denied_at").collect()[0][0] is None
+    located = A.locate(spark.createDataFrame([(1, "reader", 1007, None, "SELECT")], REQUESTS), c.roles, c.objects)
+    held = A.held_rights(located, c.effective_grants(), c.grantees(), c.objects)
+    assert {(r["role_id"], r["object_id"], r["privilege_type"]) for r in held.collect()} == {
+        (3, 100, "CONNECT"), (3, 110, "USAGE"), (3, 1007, "SELECT")}
+
+
+def test_listed_grants_follow_the_whole_log(spark, catalog):
+    # Made-up entries: schema-wide ones, overridden for one table, for one column and for later tables.
+    log = spark.createDataFrame([
+        (50, "GRANT", "admin", "reader", 110, "TABLES", "name", "SELECT"),
+        (51, "REVOKE", "admin", "reader", 500, None, None, "SELECT"),
+        (52, "GRANT", "owner_hr", "writer", 110, "TABLES", None, "ALL"),
+        (53, "REVOKE", "admin", "writer", 110, "TABLES", None, "DELETE"),
+        (54, "REVOKE", "admin", "writer", 504, None, None, "INSERT"),
+        (55, "GRANT", "admin", "clerk", 110, "TABLES", "name", "UPDATE"),
+        (56, "REVOKE", "admin", "clerk", 110, "TABLES", None, "UPDATE"),
+        (57, "GRANT", "admin", "clerk", 505, None, "name", "UPDATE")], LOG)
+    objects = catalog.objects.unionByName(spark.createDataFrame([(507, "table", 110, "newest", 2, 60)], OBJECTS))
+    log = catalog.log.unionByName(log)
+    listed = A.Grants(log, objects).all()
+    assert sorted(map(str, listed.collect())) == sorted(map(str, A.compact(A.expand_log(log, objects)).collect()))
+    assert listed.where("object_id = 507").isEmpty() and listed.where("object_id = 505").count() > 6

@@ -10,35 +10,54 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.privileges import COLUMN_PRIVILEGES, kind_privileges
-from ledgerlake.plans.access import GRANT, RIGHT, TUPLE, Catalog, Grants, check_links, default_events, expand_log
+from ledgerlake.plans.access import GRANT, RIGHT, TUPLE, Catalog, Grants, check_links, default_events, single_events
 from ledgerlake.session import shared_dir
 
 ASKED = ["role_name", "object_id", "column_name", "privilege_type"]
 
 
-def periods_in_force(log_events: DataFrame, default_grants: DataFrame) -> DataFrame:
-    """One row per unbroken period in which a privilege was in force; to_seq is NULL while it lasts.
-
-    A default grant comes before a log entry with the same number.  Revoking a privilege on a whole table
-    also ends the periods of its columns.
-    """
-    # Twice the number, plus one for log entries, puts both kinds of event in one order.
-    events = log_events.withColumn("_at", F.col("seq") * 2 + 1).unionByName(default_grants.withColumn("_at", F.col("seq") * 2))
+def _in_periods(events: DataFrame, *place: str) -> DataFrame:
+    """The grants among ``events`` on a ``place``, in order of _at, with their _period's number and their _end."""
     granted = F.col("action") == F.lit(GRANT)
-    after = Window.partitionBy("grantee", "object_id", "privilege_type").orderBy("_at").rangeBetween(
+    after = Window.partitionBy("grantee", *place, "privilege_type").orderBy("_at").rangeBetween(
         1, Window.unboundedFollowing)
     table_revoke = F.when(~granted & F.col("column_name").isNull(), F.col("_at"))
-    own = Window.partitionBy(*TUPLE).orderBy("_at")
+    own = Window.partitionBy("grantee", *place, "column_name", "privilege_type").orderBy("_at")
     ended = events.withColumn("_end", F.min(table_revoke).over(after)).withColumn(
         "_end", F.least("_end", F.lead(F.when(~granted, F.col("_at"))).over(own)))
     # A grant begins a period unless the event before it is a grant that still holds.
     holds = F.lag(granted & (F.col("_end").isNull())).over(own) | (F.lag(F.when(granted, F.col("_end"))).over(own) > F.col("_at"))
-    numbered = ended.withColumn("_begins", granted & ~F.coalesce(holds, F.lit(False))).withColumn(
+    return ended.withColumn("_begins", granted & ~F.coalesce(holds, F.lit(False))).withColumn(
         "_period", F.count_if("_begins").over(own)).where(granted)
-    return numbered.groupBy(*TUPLE, "_period").agg(F.min("seq").alias("from_seq"), F.min("_end").alias("_end")).select(
+
+
+def periods_in_force(log_events: DataFrame, default_grants: DataFrame) -> DataFrame:
+    """One row per unbroken period in which a privilege was in force; to_seq is NULL while it lasts.
+
+    A default grant comes before a log entry with the same number.  Revoking a privilege on a whole table
+    also ends the periods of its columns.
+    """
+    # Twice the number, plus one for log entries, puts both kinds of event in one order.
+    events = log_events.withColumn("_at", F.col("seq") * 2 + 1).unionByName(default_grants.withColumn("_at", F.col("seq") * 2))
+    return _in_periods(events, "object_id").groupBy(*TUPLE, "_period").agg(
+        F.min("seq").alias("from_seq"), F.min("_end").alias("_end")).select(
         *TUPLE, "from_seq", F.shiftright("_end", 1).alias("to_seq"))
 
 
+def grant_periods(log: DataFrame, default_grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """:func:`periods_in_force` for all objects, with those of schema-wide entries worked out once for each schema."""
+    grants = Grants(log, objects, default_grants)
+    touched = grants.touched()
+    alone = periods_in_force(single_events(log, objects).unionByName(grants.covering(touched, grants.wide)), default_grants)
+    place = ["schema_id", "kind"]
+    period = Window.partitionBy("grantee", *place, "column_name", "privilege_type", "_period")
+    standing = _in_periods(grants.wide.withColumn("_at", F.col("seq") * 2 + 1), *place).withColumns({
+        "_end": F.min("_end").over(period), "_earlier": F.lag("seq").over(period.orderBy("seq"))})
+    # An object's period begins with the first grant after its creation.
+    alike = grants.spread(standing, touched).where("_earlier IS NULL OR created_seq >= _earlier")
+    return alone.unionByName(alike.select(*TUPLE, F.col("seq").alias("from_seq"), F.shiftright("_end", 1).alias("to_seq")))
+
+
 def count_asked(requests: DataFrame) -> DataFrame:
     """The different things asked for, with the number of requests for each."""
     return requests.groupBy(*ASKED).agg(F.count(F.lit(1)).alias("n"))
@@ -108,7 +127,7 @@ def grant_usage(checked: DataFrame, grants: Grants, objects: DataFrame, grantees
 def privilege_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods in which each privilege was in force."""
     c = Catalog(spark, tables_dir)
-    return periods_in_force(expand_log(c.log, c.objects), default_events(c.rules, c.objects, c.roles))
+    return grant_periods(c.log, default_events(c.rules, c.objects, c.roles), c.objects)
 
 
 def access_remediation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import stage
 
-
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet under the shared checkpoint folder and read back.
-
-    Later steps read the files instead of repeating the work, and a lost executor
-    costs only the tasks it was running.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_name", "stage"]
 
 
 def free_name(df: DataFrame, name: str) -> str:

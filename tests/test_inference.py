@@ -40,3 +40,14 @@ def test_learns_a_real_signal(spark):
                                         "amount decimal(18,2), transaction_type string")
     features, accuracy = inference.choose_features(typed)
     assert "channel" in features and accuracy > 0.95
+
+
+def test_rows_with_equal_features_are_scored_once(spark):
+    # Made-up rows of two kinds.
+    rows = [(i, "Atm" if i % 2 else "Branch", "shop", Decimal("10.00"), "Withdrawal" if i % 2 else "Deposit") for i in range(100)]
+    typed = spark.createDataFrame(rows, "transaction_id int, channel string, merchant_name string, "
+                                        "amount decimal(18,2), transaction_type string")
+    cases = inference.count_cases(typed)
+    found = {r["channel"]: r["proposed_type"] for r in inference.predict(inference.train(cases), cases).collect()}
+    assert cases.count() <= 4 and found == {"Atm": "Withdrawal", "Branch": "Deposit"}
+    assert inference.predict(inference.train(cases), cases).count() == 2

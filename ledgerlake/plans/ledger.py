@@ -71,7 +71,9 @@ def volume_levels(fact: DataFrame, accounts: DataFrame, branches: DataFrame) ->
         for way in ways])
     keys = ["region_level", "by_account_type", "by_month", *used]
     whole = located.groupBy("customer_id", *used).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-    per_customer = whole.select("customer_id", "n", "amount", F.explode(groups).alias("g")).select(
+    # Dealt out by customer before they are repeated, the rows of a customer's groups are already together.
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_customer = whole.repartition(n, "customer_id").select("customer_id", "n", "amount", F.explode(groups).alias("g")).select(
         "customer_id", "n", "amount", "g.*").groupBy("customer_id", *keys).agg(
         F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     return per_customer.groupBy(*keys).agg(

@@ -71,3 +71,9 @@ def test_busy_amounts_and_equal_distances(spark, step):
 def test_no_events(spark):
     empty = spark.createDataFrame([], "amount int, is_left boolean, id int, time timestamp_ntz")
     assert closest_pairs(empty, ["amount"], 60).count() == 0
+
+
+def test_subtotals_are_formed_where_their_customers_are(spark, small_dir):
+    """Repeated for every subtotal, a customer's rows must not be moved again."""
+    plan = ledger.volume_at_all_levels(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line and "region_level" in line]

@@ -2,11 +2,13 @@
 
 Tokens are what the merges give exactly if each two neighbours among them would stay apart if they
 stood alone.  So the last token of a beginning of a word follows from the last tokens of its shorter
-beginnings.  The distinct words of a batch go into a trie; a depth-first walk gives each node its last
+beginnings.  The distinct words of a batch form a trie; a depth-first walk gives each node its last
 token, however many words pass through it, and reads each word's tokens off the way to its node.
+Sorted words are in the order of that walk, so only the way to the present node is kept.
 
-Nothing is shuffled: every task encodes the texts it reads and remembers the pieces between white
-space it has met, up to a fixed number.
+Nothing is shuffled: every task encodes the texts it reads and remembers the pieces it has met, up to
+a fixed number.  Texts are cut into pieces at white space and, if the tokenizer keeps letters and
+punctuation apart, between these too.
 """
 
 from __future__ import annotations
@@ -25,14 +27,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.tokens import _splits_at_space, by_bytes
+from ledgerlake.llm.tokens import _leaves_plain_text, _splits_at_space, by_bytes
 
 #: Pieces of text, and pairs of tokens, that a Python worker remembers.
-REMEMBERED = 300_000
-#: Words with more characters share too little to be worth a trie.
-TRIE_CHARS = 1000
+REMEMBERED = 150_000
+#: So many characters of a word's beginning are compared with those of the word before it.
+SHARED_CHARS = 32
 ROWS_AT_ONCE, PIECES_AT_ONCE = 500, 1000
 
+#: Contractions, letters, single digits and runs of anything else, as a tokenizer's file has them.
+WORD_PATTERN = re.compile(r"('[a-z]+\|)*\[\\p\{L\}\]\+\|\[\\p\{N\}\]\|\[\^\\s\\p\{L\}\\p\{N\}\]\+")
+# İ isn't among the letters: in lower case its dot is a character of its own.
+_SPACE, _LETTER, _MARK = r" \t-\r", "a-zÀ-ÖØ-öø-įı-ɏ", r'!-&(-/:-@\[-`{-~'
+#: Latin letters and ASCII punctuation are pieces of their own where no apostrophe, digit or other character touches them.
+PIECES = re.compile(f"[{_LETTER}]++(?![^{_SPACE}{_MARK}])|[{_MARK}]++(?![^{_SPACE}{_LETTER}])|[^{_SPACE}]+")
+
+
+def _parts_letters(definition: str) -> bool:
+    """Whether the tokenizer never joins letters with punctuation, and treats both cases of ASCII letters alike."""
+    parsed = json.loads(definition)
+    steps, normalizer = parsed.get("pre_tokenizer") or {}, parsed.get("normalizer") or {}
+    pattern = (steps.get("pretokenizers") or [steps])[0].get("pattern") or {}
+    # Other forms than NFC may take letters apart.
+    takes_apart = {"NFD", "NFKC", "NFKD"} & {s["type"] for s in normalizer.get("normalizers", [normalizer]) if s}
+    return _splits_at_space(definition) and _leaves_plain_text(definition) and not takes_apart and bool(
+        WORD_PATTERN.fullmatch(pattern.get("Regex", "")))
+
+
+def _shared_beginnings(words: list[str]) -> list[int]:
+    """How many characters each of the sorted words has in common with the one before, up to a fixed number."""
+    starts = np.array(["", *words], f"U{SHARED_CHARS}").view(np.uint32).reshape(-1, SHARED_CHARS)
+    differ = (starts[1:] != starts[:-1]) | (starts[1:] == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), SHARED_CHARS).tolist()
+
 
 class MergeTrie:
     """The merges of a tokenizer definition (``.json`` of the tokenizers library, byte-level BPE)."""
@@ -101,32 +128,35 @@ class MergeTrie:
         parts = self._parts.get(token)
         return parts is None or (self._joint(*parts) == parts and all(map(self._arises, parts)))
 
-    def _last_token(self, tail: str, extra: int, sizes: list[int], tokens: list[int]) -> tuple[int, int]:
-        """The last token of a beginning of a word, and how many characters it has.
+    def _extend(self, text: str, end: int, extra: int, sizes: list[int], tokens: list[int]) -> None:
+        """Add the last token of each further beginning of ``text``, up to ``end``, and how many characters it has.
 
-        ``tail`` is the end of the beginning, with ``extra`` characters for the end of the word;
-        ``sizes`` and ``tokens`` have the answers for all shorter beginnings.  Only one token fits, so
-        the order of the search is free: usually the last token grows or a new one begins.
+        ``sizes`` and ``tokens`` have the answers for the shorter beginnings.  The last ``extra`` characters
+        of ``text`` belong to the one before them.  Only one token fits, so the order of the search is free:
+        usually the last token grows or a new one begins.
         """
-        depth, usable, apart, likely = len(sizes), self._usable, self._apart, sizes[-1] + 1
-        size = likely
-        while True:
-            token = usable.get(tail[-size - extra:])
-            if token is not None:
-                if size == depth:
-                    return token, size
-                pair = tokens[depth - size] * self._ids + token
-                fits = apart.get(pair)
-                if fits is None:
-                    fits = apart[pair] = self._joint(tokens[depth - size], token) is None
-                if fits:
-                    return token, size
-            # After the likely size come 1, 2, 3 and so on without it.
-            size = 1 if size == likely and size != 1 else size + 1
-            if size == likely:
-                size += 1
-            if size > depth or size > self._longest:
-                raise ValueError(f"no token ends {tail!r}")
+        usable, apart, ids = self._usable, self._apart, self._ids
+        for depth in range(len(sizes), end + 1):
+            size = likely = sizes[-1] + 1
+            while True:
+                token = usable.get(text[depth - size:depth + extra])
+                if token is not None:
+                    if size == depth:
+                        break
+                    before = tokens[depth - size]
+                    fits = apart.get(before * ids + token)
+                    if fits is None:
+                        fits = apart[before * ids + token] = self._joint(before, token) is None
+                    if fits:
+                        break
+                # After the likely size come 1, 2, 3 and so on without it.
+                size = 1 if size == likely and size != 1 else size + 1
+                if size == likely:
+                    size += 1
+                if size > depth or size > self._longest:
+                    raise ValueError(f"no token ends {text[max(0, depth - self._longest):depth + extra]!r}")
+            sizes.append(size)
+            tokens.append(token)
 
     @staticmethod
     def _read_off(sizes: list[int], tokens: list[int]) -> bytes:
@@ -139,45 +169,21 @@ class MergeTrie:
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of each word as 32-bit integers; words consist of the characters that stand for bytes."""
-        root, found, keep, suffix = {}, {}, self._longest + len(self._suffix), self._suffix
-        for word in words:
-            if len(word) > TRIE_CHARS:
-                found[word] = self._encode_alone(word)
-                continue
-            node = root
-            for symbol in word[:-1]:
-                below = node.get(symbol)
-                if below is None:
-                    below = node[symbol] = {}
-                node = below
-            # The last character is a symbol of its own, as it carries the end of the word.
-            node.setdefault(word[-1] + suffix, {})[""] = word
-        sizes, tokens, stack = [0], [0], [(1, "", *branch) for branch in root.items()]
-        while stack:
-            depth, tail, symbol, node = stack.pop()
-            del sizes[depth:], tokens[depth:]
-            tail = (tail + symbol)[-keep:]
-            token, size = self._last_token(tail, len(symbol) - 1, sizes, tokens)
-            sizes.append(size)
-            tokens.append(token)
-            for key, below in node.items():
-                if key:
-                    stack.append((depth + 1, tail, key, below))
-                else:
-                    found[below] = self._read_off(sizes, tokens)
+        found, in_order, sizes, tokens = {}, sorted(words), [0], [0]
+        for word, shared in zip(in_order, _shared_beginnings(in_order)):
+            # The last character has a node of its own, as it carries the end of the word.
+            inner = len(word) - 1
+            known = min(shared, inner)
+            del sizes[known + 1:], tokens[known + 1:]
+            self._extend(word, inner, 0, sizes, tokens)
+            self._extend(word + self._suffix, inner + 1, len(self._suffix), sizes, tokens)
+            found[word] = self._read_off(sizes, tokens)
+            sizes.pop()
+            tokens.pop()
         if len(self._apart) > REMEMBERED:
             self._apart.clear()
         return found
 
-    def _encode_alone(self, word: str) -> bytes:
-        sizes, tokens, keep = [0], [0], self._longest
-        for end in range(1, len(word) + 1):
-            suffix = self._suffix if end == len(word) else ""
-            token, size = self._last_token(word[max(0, end - keep):end] + suffix, len(suffix), sizes, tokens)
-            sizes.append(size)
-            tokens.append(token)
-        return self._read_off(sizes, tokens)
-
 
 class TextEncoder:
     """Encodes whole texts; keeps the ids of pieces it has met as bytes of 32-bit integers."""
@@ -188,6 +194,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._merges, self._at_space, self._known = MergeTrie(definition), _splits_at_space(definition), {}
+        self._parts_letters = _parts_letters(definition)
         added = json.loads(definition)["added_tokens"]
         if any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("needs added tokens that are looked for as they are written")
@@ -220,30 +227,39 @@ class TextEncoder:
             words[at].append(word)
         return words
 
-    def _split(self, pieces: list[bytes]) -> Iterator[tuple[bytes, list[str | int]]]:
+    def _pieces(self, content: bytes) -> list[str]:
+        # Tokenizers that drop white space never join characters across it.
+        if self._parts_letters and b"<" not in content:
+            # Added tokens, which keep their case, have a "<".
+            return PIECES.findall(content.lower().decode())
+        # bytes.split() knows ASCII white space only, which every such tokenizer drops.
+        return [p.decode() for p in content.split()] if self._at_space else [content.decode()]
+
+    def _split(self, pieces: list[str]) -> Iterator[tuple[str, list[str | int]]]:
         together = []
         for piece in pieces:
-            text = piece.decode()
-            if self._at_space and text.split() == [text] and not (
-                    self._added_pattern and self._added_pattern.search(text)):
-                together.append(text)
+            if self._parts_letters and piece.isascii() and piece.isalpha() and piece.islower():
+                yield piece, [piece]
+            elif self._at_space and piece.split() == [piece] and not (
+                    self._added_pattern and self._added_pattern.search(piece)):
+                together.append(piece)
             else:
-                yield piece, self._words(text)
+                yield piece, self._words(piece)
         for i in range(0, len(together), PIECES_AT_ONCE):
             some = together[i:i + PIECES_AT_ONCE]
-            yield from zip((t.encode() for t in some), self._words_together(some) or map(self._words, some))
+            yield from zip(some, self._words_together(some) or map(self._words, some))
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         split = dict(self._split(pieces))
         ids = self._merges.encode({w for words in split.values() for w in words if isinstance(w, str)})
         for piece, words in split.items():
-            self._known[piece] = b"".join([ids[w] if isinstance(w, str) else array("i", [w]).tobytes() for w in words])
+            self._known[piece] = ids[words[0]] if len(words) == 1 and isinstance(words[0], str) else b"".join(
+                [ids[w] if isinstance(w, str) else array("i", [w]).tobytes() for w in words])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids, as the bytes of 32-bit integers; a NULL text has none."""
         for contents in by_bytes((text or "").encode() for text in texts):
-            # Tokenizers that drop white space never join characters across it.
-            pieces = [c.split() if self._at_space else [c] for c in contents]
+            pieces = list(map(self._pieces, contents))
             self._learn([p for p in set().union(*pieces) if p not in self._known])
             for own in pieces:
                 yield b"".join(map(self._known.__getitem__, own))
@@ -265,9 +281,11 @@ def encode(text: Column, definition: str) -> Column:
     @arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = list(text_encoder(definition).encode(t.as_py() for t in texts))
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            found, ends = bytearray(), [0]
+            for ids in text_encoder(definition).encode(t.as_py() for t in texts):
+                found += ids
+                ends.append(len(found) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return run(text)
 

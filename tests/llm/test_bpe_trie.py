@@ -55,3 +55,15 @@ def test_unknown_ids_are_left_out(spark, definition):
     ids = spark.createDataFrame([([5, -1, None, 10 ** 8, 5],), (None,), ([],)], "ids array<int>")
     decoded = [r[0] for r in ids.select(bpe_trie.decode(F.col("ids"), definition)).collect()]
     assert decoded == [library(definition).decode([5, 5]), "", ""]
+
+
+def test_a_word_is_worked_out_once_whatever_case_and_punctuation_it_has():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    content = load_definition(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    encoder = bpe_trie.TextEncoder(content)
+    texts = ["Über über, (über) ÜBER.", "Word word; word! word's (WORD)", "i. İ. é… ½. x×. 'tis", "word<|endoftext|>.Word"]
+    found = [memoryview(ids).cast("i").tolist() for ids in encoder.encode(texts[:2])]
+    assert len(encoder._known) == 10
+    found += [memoryview(ids).cast("i").tolist() for ids in encoder.encode(texts[2:])]
+    assert found == [e.ids for e in library(content).encode_batch(texts, add_special_tokens=False)]

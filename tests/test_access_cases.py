@@ -168,3 +168,19 @@ def test_listed_grants_follow_the_whole_log(spark, catalog):
     listed = A.Grants(log, objects).all()
     assert sorted(map(str, listed.collect())) == sorted(map(str, A.compact(A.expand_log(log, objects)).collect()))
     assert listed.where("object_id = 507").isEmpty() and listed.where("object_id = 505").count() > 6
+
+
+def test_default_rules_are_looked_up_for_the_rights_asked(spark, catalog):
+    # Made-up rules: the schema's owner lets 50 names read every table that it makes, and takes one right back.
+    rules = catalog.rules.unionByName(spark.createDataFrame(
+        [(100 + i, "GRANT", 2, 110, f"name{i}", "ALL") for i in range(50)] + [(190, "REVOKE", 2, 110, "name3", "INSERT")], RULES))
+    objects = catalog.objects.unionByName(spark.createDataFrame(
+        [(1000 + i, "table", 110, f"t{i}", 2, 200 + i) for i in range(50)], OBJECTS))
+    rights = spark.createDataFrame([("name3", 1007, "SELECT"), ("name3", 1007, "INSERT"), ("name4", 1008, "INSERT"),
+                                    ("name4", 500, "INSERT")], "grantee string, object_id bigint, privilege_type string")
+    found = A.default_rule_grants(rules, objects, rights)
+    assert {tuple(r) for r in found.collect()} == {(1007, "name3", "SELECT", 207), (1008, "name4", "INSERT", 208)}
+    grants = A.effective_grants(catalog.log, rules, objects, catalog.roles)
+    listed = grants.all().join(rights, A.RIGHT, "left_semi").select(*A.TUPLE, "grantor")
+    assert {tuple(r) for r in grants.on(rights).collect()} == {tuple(r) for r in listed.collect()} == {
+        ("name3", 1007, None, "SELECT", "owner_hr"), ("name4", 1008, None, "INSERT", "owner_hr")}
